@@ -84,3 +84,92 @@ def initial_daily_revenue(spark: SparkSession, rows: DataFrame, path: str) -> Da
 
 def has_table(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, path)
+
+
+# ---------------------------------------------------------------- jobs over the given tables
+
+DEFAULT_CUTOFF = "2024-10-01 00:00:00"
+
+
+def _trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterflow.sources.tables import read_table
+
+    return read_table(spark, data_dir, "trip_records")
+
+
+def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterflow.sources.tables import read_table
+
+    return read_table(spark, data_dir, "landing_files")
+
+
+def revenue_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish ``stg_nyc_taxi`` over all landed rows and store ``mart_daily_revenue`` on it."""
+    path = session.run_dir(spark, "mart_daily_revenue")
+    mart = build_revenue_mart(spark, _trip_records(spark, data_dir), path)
+    return mart.orderBy(F.asc_nulls_last("pickup_day"))
+
+
+REVENUE_MART_BUILD_SQL = """
+SELECT CAST(pickup_datetime AS DATE) AS pickup_day, count(*)::BIGINT AS total_trips,
+       sum(total_amount) AS total_revenue, avg(trip_distance) AS avg_distance,
+       avg(passenger_count) AS avg_passengers
+FROM trip_records GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+
+def sql_over_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, then read the daily mart by name with plain SQL."""
+    revenue_mart_build(spark, data_dir)
+    return query_models(spark, f"SELECT * FROM {MART_TABLE}")
+
+
+SQL_OVER_MODELS_SQL = REVENUE_MART_BUILD_SQL
+
+
+def top_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-revenue days of the daily mart."""
+    return revenue.top_revenue_days(revenue_mart_build(spark, data_dir))
+
+
+TOP_REVENUE_DAYS_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_revenue DESC, pickup_day)::INTEGER AS rank, pickup_day, total_revenue,
+       total_trips
+FROM ({REVENUE_MART_BUILD_SQL})
+WHERE pickup_day IS NOT NULL AND total_revenue IS NOT NULL AND NOT isnan(total_revenue)
+ORDER BY total_revenue DESC, pickup_day LIMIT 10
+"""
+
+
+def revenue_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day trips and revenue for each day of the daily mart."""
+    return revenue.rolling_revenue(revenue_mart_build(spark, data_dir), 7)
+
+
+REVENUE_ROLLING_7DAY_SQL = f"""
+SELECT pickup_day,
+       sum(total_trips) OVER w::BIGINT AS trips_7d,
+       sum(total_revenue) OVER w AS revenue_7d
+FROM ({REVENUE_MART_BUILD_SQL}) WHERE pickup_day IS NOT NULL
+WINDOW w AS (ORDER BY pickup_day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+
+def revenue_mart_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Incremental refresh of the daily table.
+
+    The stored table starts as the mart over rows of files landed before
+    ``cutoff``; one refresh then recomputes every day touched by files landed at or
+    after it, over all rows, and upserts those days only.
+    """
+    session.prepare(spark)
+    rows = _trip_records(spark, data_dir).join(
+        _landing_files(spark, data_dir).select("file_path", "landed_at"), "file_path", "left"
+    )
+    earlier = F.coalesce(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    path = session.run_dir(spark, "daily_revenue_by_day")
+    initial_daily_revenue(spark, rows.where(earlier), path)
+    return upsert_daily_revenue(spark, rows, rows.where(~earlier), path)
+
+
+REVENUE_MART_UPSERT_SQL = REVENUE_MART_BUILD_SQL
