@@ -37,8 +37,17 @@ _TRIP_ID_SQL = (
 )
 
 
+def _shortest_sql(x: str) -> str:
+    """The shortest of 15, 16 or 17 significant digits that reads back as the same double."""
+    return (
+        f"CASE WHEN printf('%.15g', {x})::DOUBLE = {x} THEN printf('%.15g', {x}) "
+        f"WHEN printf('%.16g', {x})::DOUBLE = {x} THEN printf('%.16g', {x}) ELSE printf('%.17g', {x}) END"
+    )
+
+
 def _round2_sql(x: str) -> str:
-    return f"coalesce(round(try_cast(try_cast({x} AS VARCHAR) AS DECIMAL(38,10)), 2)::DOUBLE, round({x}, 2))"
+    """Half away from zero to 2 places on the shortest decimal form (huge values and NaN as DuckDB rounds them)."""
+    return f"coalesce(round(try_cast(({_shortest_sql(x)}) AS DECIMAL(38,20)), 2)::DOUBLE, round({x}, 2))"
 
 
 def _coord_ok_sql(lat: str, lon: str) -> str:
@@ -332,3 +341,38 @@ SELECT trip_id, count(*)::BIGINT AS pairs, sum(n)::BIGINT AS rows FROM (
   FROM trip_records WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL GROUP BY 1, 2, 3)
 GROUP BY trip_id HAVING count(*) >= 2
 """
+
+
+# The 23 processed columns computed from a raw trip row, in DuckDB SQL.
+ENRICHED_COLUMNS_SQL = f"""
+  CASE WHEN pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL THEN {_TRIP_ID_SQL} END AS trip_id,
+  pickup_datetime AS pickup_time_utc,
+  strftime(timezone('America/New_York', timezone('UTC', pickup_datetime)), '%Y-%m-%d %H:%M:%S') AS pickup_time_local,
+  dropoff_datetime AS dropoff_time_utc,
+  strftime(timezone('America/New_York', timezone('UTC', dropoff_datetime)), '%Y-%m-%d %H:%M:%S') AS dropoff_time_local,
+  {_DURATION_SQL} AS trip_duration_minutes,
+  pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude,
+  passenger_count,
+  {_round2_sql('trip_distance')} AS trip_distance_miles,
+  {_round2_sql('fare_amount')} AS fare_amount,
+  {_round2_sql('tip_amount')} AS tip_amount,
+  {_round2_sql('total_amount')} AS total_amount,
+  hour(pickup_datetime)::INTEGER AS pickup_hour,
+  (dayofweek(pickup_datetime) + 1)::INTEGER AS pickup_day_of_week,
+  CASE WHEN month(pickup_datetime) IN (12, 1, 2) THEN 'Winter' WHEN month(pickup_datetime) IN (3, 4, 5) THEN 'Spring'
+       WHEN month(pickup_datetime) IN (6, 7, 8) THEN 'Summer' WHEN month(pickup_datetime) IN (9, 10, 11) THEN 'Fall' END
+    AS season,
+  year(pickup_datetime)::INTEGER AS year,
+  month(pickup_datetime)::INTEGER AS month,
+  strftime(pickup_datetime, '%Y-%m-%d') AS date,
+  {_COORDS_OK_SQL} AS is_valid_coordinates,
+  {_FARE_OK_SQL} AS is_valid_fare
+"""
+
+# Every landed row enriched, with the landing object kept for filtering.
+ENRICHED_TRIP_RECORDS_SQL = f"SELECT {ENRICHED_COLUMNS_SQL}, file_path FROM trip_records"
+
+
+def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed rows with the 23 processed columns (nothing filtered), plus ``file_path``."""
+    return enrich_trips(trip_records(spark, data_dir), keep=["file_path"])
