@@ -57,12 +57,10 @@ def read_processed(spark: SparkSession, root: str) -> DataFrame:
 def scan_date_range(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
     """Rows whose ``date`` partition lies in [first, last] (``yyyy-MM-dd``, inclusive).
 
-    The predicate is on partition columns only, so the scan lists and opens just
-    the folders in range (``PartitionFilters`` in the plan). ``year`` and ``month``
-    bounds are added so the pruning also works on the outer folder levels.
+    The predicate is on a partition column only, so it becomes a
+    ``PartitionFilters`` entry: the scan opens just the folders in range. The
+    year and month levels are not constrained, because a dirty row may carry a
+    date whose year or month key is NULL.
     """
-    y0, y1 = int(first[:4]), int(last[:4])
     df = read_processed(spark, root)
-    return df.where(
-        F.col("year").between(y0, y1) & F.col("date").between(F.lit(first), F.lit(last))
-    )
+    return df.where(F.col("date").between(F.lit(first), F.lit(last)))
