@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow import session
 from meterflow.functions import trips as fx
 from meterflow.schemas import TRIP_RECORD_COLUMNS, TRIP_VALUE_COLUMNS
 
@@ -31,12 +32,36 @@ def with_landed_at(trips: DataFrame, landing_files: DataFrame) -> DataFrame:
     return trips.join(landing_files.select("file_path", "landed_at"), "file_path", "left")
 
 
+def arrival_rank(landing_files: DataFrame) -> DataFrame:
+    """A long per landing object that orders objects by (landed_at, file_path).
+
+    The listing is range-sorted across tasks; ``monotonically_increasing_id``
+    then increases in that order (partition index in the high bits), so no
+    window over the whole listing is needed. The ranks are checkpointed to the
+    shared checkpoint folder, so every later use (and any recomputation after a
+    lost executor) sees the same numbers.
+    """
+    session.shared_dir(landing_files.sparkSession)
+    return (
+        landing_files.select("file_path", "landed_at")
+        .orderBy(F.asc_nulls_last("landed_at"), "file_path")
+        .select("file_path", F.monotonically_increasing_id().alias("_arrival"))
+        .checkpoint(eager=True)
+    )
+
+
 def deduplicate_trips(trips: DataFrame, landing_files: DataFrame, columns: list[str] = TRIP_VALUE_COLUMNS) -> DataFrame:
     """One row per distinct combination of the value columns, attributed to the
-    earliest-landed file holding it (ties: smaller path)."""
-    first = F.min(F.struct("landed_at", "file_path"))
-    out = with_landed_at(trips, landing_files).groupBy(*columns).agg(first.alias("_first"))
-    return out.select(F.col("_first.file_path").alias("file_path"), *columns)
+    earliest-landed file holding it (ties: smaller path).
+
+    Files are reduced to a sortable long first, so the grouping keeps a fixed-width
+    ``min`` and runs as a hash aggregate with map-side combining; the winning rank
+    is mapped back to its path at the end.
+    """
+    ranks = arrival_rank(landing_files)
+    ranked = trips.join(ranks, "file_path", "left")
+    first = ranked.groupBy(*columns).agg(F.min("_arrival").alias("_arrival"))
+    return first.join(ranks, "_arrival", "left").select("file_path", *columns)
 
 
 def file_fingerprints(trips: DataFrame, columns: list[str] = TRIP_VALUE_COLUMNS) -> DataFrame:

@@ -127,9 +127,14 @@ def sql_over_models(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_OVER_MODELS_SQL = REVENUE_MART_BUILD_SQL
 
 
+def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = session.run_dir(spark, "mart_daily_revenue")
+    return build_revenue_mart(spark, _trip_records(spark, data_dir), path)
+
+
 def top_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-revenue days of the daily mart."""
-    return revenue.top_revenue_days(revenue_mart_build(spark, data_dir))
+    return revenue.top_revenue_days(_stored_mart(spark, data_dir))
 
 
 TOP_REVENUE_DAYS_SQL = f"""
@@ -143,7 +148,7 @@ ORDER BY total_revenue DESC, pickup_day LIMIT 10
 
 def revenue_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day trips and revenue for each day of the daily mart."""
-    return revenue.rolling_revenue(revenue_mart_build(spark, data_dir), 7)
+    return revenue.rolling_revenue(_stored_mart(spark, data_dir), 7)
 
 
 REVENUE_ROLLING_7DAY_SQL = f"""
