@@ -73,7 +73,7 @@ def run_text_feed_etl(spark: SparkSession, lines: DataFrame, year: int, month: i
     enrich_trips(flagged.where(~F.col("_in")), keep=["is_corrupt"]).write.mode("overwrite").parquet(side)
     keys = ["year", "month", "date", "pickup_time_utc"]
     main = enrich_trips(parsed.withColumn("_in", in_period(year, month)).where(F.col("_in")), keep=["is_corrupt"])
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = session.partitions_for(lines)
     (
         main.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

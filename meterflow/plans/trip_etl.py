@@ -111,7 +111,7 @@ def run_trip_etl(
     side.observe(side_rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(report.side_path)
 
     written = Observation(f"written-{period}")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = session.partitions_for(raw)
     keys = ["year", "month", "date", "pickup_time_utc"]
     laid_out = main.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     laid_out = laid_out.observe(written, F.count(F.lit(1)).alias("rows"))

@@ -42,3 +42,22 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions for ``df``: its estimated size over ``target_bytes``, at least
+    ``spark.sql.shuffle.partitions``.
+
+    The estimate is the optimizer's size statistic (file sizes for scans), so the
+    count follows the input: a month of a 100 TB history gets thousands of tasks,
+    a test table gets the session default.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return floor
+    return max(floor, -(-size // target_bytes))

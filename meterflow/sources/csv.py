@@ -237,3 +237,25 @@ def create_csv_view(spark: SparkSession, view: str, root: str, schema: T.StructT
 def refresh_view(spark: SparkSession, view: str) -> None:
     """Make a CSV view see files landed after it was defined."""
     spark.sql(f"REFRESH TABLE `{view}`")
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_csv_flag_corrupt(spark: SparkSession, paths, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Read header CSV with an explicit schema plus ``_corrupt_record``.
+
+    A line with a value that does not convert, too few or too many fields keeps
+    its parsed values and carries its raw text in ``_corrupt_record``; clean lines
+    have NULL there. Which lines count as corrupt depends on the columns read, so
+    the full-width rows are returned and callers filter afterwards.
+    """
+    session.prepare(spark)
+    full = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+    return (
+        spark.read.schema(full)
+        .options(**CSV_OPTIONS)
+        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .option("columnPruning", "false")
+        .csv(paths)
+    )

@@ -25,11 +25,12 @@ def write_partitioned(
     other partition; ``'static'`` replaces the whole root. Rows are range-partitioned
     on the partition keys plus the sort column, so one very large date is spread
     over several tasks, and each written file is sorted with disjoint time ranges.
+    The task count follows the input size (``session.partitions_for``).
     """
     if overwrite not in OVERWRITE_MODES:
         raise ValueError(f"overwrite must be one of {OVERWRITE_MODES}")
     keys = [*partition_cols, sort_col]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or session.partitions_for(df)
     laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     (
         laid_out.write.mode("overwrite")

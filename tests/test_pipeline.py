@@ -197,3 +197,19 @@ def test_infer_csv_types(spark):
     write_text(f"{root}/landing/2024/01/a.csv", ["t,n,v", "2023-05-01 01:02:03,1,1.5", "bad,2,x"])
     rows = {(r["column_name"], r["data_type"]) for r in inferred_schemas(spark, [f"{root}/landing/2024/01/a.csv"]).collect()}
     assert rows == {("t", "string"), ("n", "int"), ("v", "string")}
+
+
+def test_dirty_csv_corrupt_records(spark):
+    from pyspark.sql import types as T
+
+    root = fresh()
+    # Made-up dirty lines: a bad timestamp, a missing field, an extra field, an empty int and NaN.
+    write_text(f"{root}/dirty.csv", ["t,n,v", "2023-05-01 01:02:03,1,1.5", "bad,2,2.5", "2023-05-01 01:02:03,3",
+                                     "2023-05-01 01:02:03,4,4.5,extra", "2023-05-01 01:02:03,,NaN"])
+    schema = T.StructType([T.StructField("t", T.TimestampNTZType()), T.StructField("n", T.IntegerType()),
+                           T.StructField("v", T.DoubleType())])
+    rows = sorted(csv.read_csv_flag_corrupt(spark, f"{root}/dirty.csv", schema).collect(), key=lambda r: str(r["_corrupt_record"]))
+    corrupt = {r["_corrupt_record"] for r in rows if r["_corrupt_record"] is not None}
+    assert corrupt == {"bad,2,2.5", "2023-05-01 01:02:03,3", "2023-05-01 01:02:03,4,4.5,extra"}
+    clean = [r for r in rows if r["_corrupt_record"] is None]
+    assert len(clean) == 2 and any(r["n"] is None and r["v"] != r["v"] for r in clean)
