@@ -60,6 +60,20 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     return h.select("file_path", missing.alias("missing_columns")).where(F.size("missing_columns") > 0)
 
 
+def raw_fields(lines: DataFrame) -> DataFrame:
+    """Data lines of complete-header files with each raw column's field text
+    (trimmed, empty as NULL), before typing; blank lines skipped."""
+    h = headers(lines)
+    complete = h.where(F.least(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]) > 0)
+    body = lines.where(F.col("line_no") > 1).withColumn("clean", px.clean_data_line(F.col("line")))
+    body = body.where(F.col("clean") != "")
+    joined = body.join(complete, "file_path").withColumn("fields", F.split(F.col("clean"), ",", -1))
+    text = [
+        F.nullif(F.trim(F.try_element_at(F.col("fields"), F.col(f"pos_{c}"))), F.lit("")).alias(c) for c in RAW_COLUMNS
+    ]
+    return joined.select("file_path", F.col("line_no").cast("int").alias("line_no"), *text)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed raw trip rows from the text feed, with ``is_corrupt`` and the original line.
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from meterflow.plans import landing_zone, reports, revenue_mart
+from meterflow.plans import landing_zone, reports, revenue_mart, row_functions
 from tests.compare import duck, same_rows
 
 CASES = [
@@ -31,6 +31,25 @@ CASES = [
     (revenue_mart.revenue_rolling_7day, revenue_mart.REVENUE_ROLLING_7DAY_SQL),
     (revenue_mart.revenue_mart_upsert, revenue_mart.REVENUE_MART_UPSERT_SQL),
     (landing_zone.land_csv, landing_zone.LAND_CSV_SQL),
+    (row_functions.staging_cast, row_functions.STAGING_CAST_SQL),
+    (row_functions.passenger_count_cast, row_functions.PASSENGER_COUNT_CAST_SQL),
+    (row_functions.coordinates_in_bounds, row_functions.COORDINATES_IN_BOUNDS_SQL),
+    (row_functions.trip_coordinates_valid, row_functions.TRIP_COORDINATES_VALID_SQL),
+    (row_functions.amount_valid, row_functions.AMOUNT_VALID_SQL),
+    (row_functions.output_projection, row_functions.OUTPUT_PROJECTION_SQL),
+    (row_functions.trip_id, row_functions.TRIP_ID_SQL),
+    (row_functions.time_utc, row_functions.TIME_UTC_SQL),
+    (row_functions.time_local, row_functions.TIME_LOCAL_SQL),
+    (row_functions.trip_duration, row_functions.TRIP_DURATION_SQL),
+    (row_functions.pickup_hour, row_functions.PICKUP_HOUR_SQL),
+    (row_functions.pickup_day_of_week, row_functions.PICKUP_DAY_OF_WEEK_SQL),
+    (row_functions.season, row_functions.SEASON_SQL),
+    (row_functions.partition_keys, row_functions.PARTITION_KEYS_SQL),
+    (row_functions.round_measures, row_functions.ROUND_MEASURES_SQL),
+    (row_functions.pickup_day, row_functions.PICKUP_DAY_SQL),
+    (row_functions.daily_revenue, revenue_mart.REVENUE_MART_BUILD_SQL),
+    (row_functions.materialize_view, row_functions.STAGING_CAST_SQL),
+    (row_functions.materialize_table, revenue_mart.REVENUE_MART_BUILD_SQL),
 ]
 
 
@@ -76,3 +95,9 @@ def test_staging_is_strict(spark):
         staging_cast(bad, strict=True).collect()
     lenient = staging_cast(bad, strict=False).first()
     assert lenient["fare_amount"] is None
+
+
+def test_sort_by_time_orders_pickups_nulls_first(spark, odd):
+    times = [r["pickup_time_utc"] for r in row_functions.sort_by_time(spark, odd).select("pickup_time_utc").collect()]
+    nulls = [t for t in times if t is None]
+    assert times[: len(nulls)] == nulls and times[len(nulls):] == sorted(t for t in times if t is not None)

@@ -131,3 +131,11 @@ def test_text_feed_etl_rows(spark, sf001):
     n = sum(1 for k in expected if k[0].startswith("landing/2024/03/"))
     assert out.count() == n
     assert "is_corrupt" in out.columns and len(out.columns) == 24
+
+
+def test_timestamp_parse_of_feed_fields(spark, odd):
+    from meterflow.plans import row_functions
+
+    for r in row_functions.timestamp_parse(spark, odd).collect():
+        for text, value in [(r["pickup_text"], r["pickup_datetime"]), (r["dropoff_text"], r["dropoff_datetime"])]:
+            assert value == (py_ts(text) if text is not None else None), r
