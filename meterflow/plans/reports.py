@@ -28,7 +28,7 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
 
 
-# DuckDB expressions shared by the reference SQL below.
+# DuckDB expressions shared by the statements below.
 _DUR_SECONDS = "date_diff('second', pickup_datetime, dropoff_datetime)"
 _DURATION_SQL = f"CASE WHEN {_DUR_SECONDS} BETWEEN 6 AND 86400 THEN round({_DUR_SECONDS} / 60.0, 2) END"
 _TRIP_ID_SQL = (

@@ -10,7 +10,7 @@ from meterflow.operators import revenue
 from meterflow.sources import catalog, fs
 from meterflow.schemas import DAILY_REVENUE_SCHEMA
 
-STAGING_VIEW = "stg_nyc_taxi"
+STAGING_VIEW = "stg_trips"
 MART_TABLE = "mart_daily_revenue"
 
 
@@ -104,7 +104,7 @@ def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish ``stg_nyc_taxi`` over all landed rows and store ``mart_daily_revenue`` on it."""
+    """Publish ``stg_trips`` over all landed rows and store ``mart_daily_revenue`` on it."""
     path = session.run_dir(spark, "mart_daily_revenue")
     mart = build_revenue_mart(spark, _trip_records(spark, data_dir), path)
     return mart.orderBy(F.asc_nulls_last("pickup_day"))

@@ -33,7 +33,7 @@ RAW_TYPES = {
 
 RAW_SCHEMA = T.StructType([T.StructField(c, RAW_TYPES[c], True) for c in RAW_COLUMNS])
 
-# Columns the source system adds beyond the raw contract.
+# Columns the source system adds beyond the 11 raw columns.
 EXTRA_TYPES = {"vendor_id": T.IntegerType(), "airport_fee": T.DoubleType()}
 
 # trip_records: one row per landed data line, with the landing object it came from.
@@ -42,7 +42,7 @@ TRIP_RECORD_COLUMNS = ["file_path", "vendor_id"] + RAW_COLUMNS + ["airport_fee"]
 # The value columns of a landed row: everything except the landing object.
 TRIP_VALUE_COLUMNS = [c for c in TRIP_RECORD_COLUMNS if c != "file_path"]
 
-# Layout of the CSV files landed for streaming ingest: the raw contract first,
+# Layout of the CSV files landed for streaming ingest: the 11 raw columns first,
 # then the source's extra columns, so a positional reader of the 11 raw columns
 # and a reader of all 13 agree.
 LANDED_COLUMNS = RAW_COLUMNS + ["vendor_id", "airport_fee"]
