@@ -88,6 +88,7 @@ def write_text(path, lines):
 
 
 def test_missing_required_columns_fail_in_order(spark):
+    # A made-up landing file whose header lacks two required names.
     root = fresh() + "/landing"
     header = [c for c in RAW_COLUMNS if c not in ("tip_amount", "pickup_latitude")]
     write_text(f"{root}/2024/01/a.csv", [",".join(header), ",".join(["1"] * len(header))])
@@ -96,6 +97,8 @@ def test_missing_required_columns_fail_in_order(spark):
 
 
 def test_reordered_and_extra_columns_bind_by_name(spark):
+    # Two made-up landing files: the standard header, and one with an extra
+    # leading column and latitude before longitude.
     root = fresh() + "/landing"
     std = ",".join(RAW_COLUMNS)
     swapped = ["vendor_id"] + RAW_COLUMNS[:2] + ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"] + RAW_COLUMNS[6:]
@@ -194,6 +197,7 @@ def test_infer_csv_types(spark):
     from meterflow.sources.exploration import inferred_schemas
 
     root = fresh()
+    # A made-up file with one clean and one malformed line.
     write_text(f"{root}/landing/2024/01/a.csv", ["t,n,v", "2023-05-01 01:02:03,1,1.5", "bad,2,x"])
     rows = {(r["column_name"], r["data_type"]) for r in inferred_schemas(spark, [f"{root}/landing/2024/01/a.csv"]).collect()}
     assert rows == {("t", "string"), ("n", "int"), ("v", "string")}
