@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,26 +55,36 @@ def run_text_feed_etl(spark: SparkSession, lines: DataFrame, year: int, month: i
 
     Files whose header lacks a required name are reported (with the names) and
     skipped; blank lines are skipped; corrupt lines stay, flagged ``is_corrupt``.
-    In-period rows replace their dates in ``output_root``; NULL and out-of-period
-    pickups go to the period's side folder; the corrupt lines themselves, as
-    stored, are written to ``_corrupt_lines/period=YYYY-MM``. Returns the report.
+    The period is parsed once into a staging table in the output folder, which
+    then feeds three writes: in-period rows replace their dates in
+    ``output_root``, NULL and out-of-period pickups go to the period's side
+    folder, and the corrupt lines themselves, as stored, go to
+    ``_corrupt_lines/period=YYYY-MM``. Returns the report.
     """
     session.prepare(spark)
+    root = output_root.rstrip("/")
+    tag = f"period={int(year):04d}-{int(month):02d}"
     lines = period_lines(lines, year, month)
     rejected = textfeed.rejected_files(lines).collect()
     for r in rejected:
         log.error("rejected %s: missing required columns %s", r["file_path"], list(r["missing_columns"]))
-    parsed = textfeed.parse_lines(lines)
-    corrupt_path = f"{output_root.rstrip('/')}/_corrupt_lines/period={int(year):04d}-{int(month):02d}"
+
+    staging = f"{root}/_parsing-{uuid.uuid4().hex[:12]}"
+    parsed_rows = Observation(f"parsed-{year}-{month}")
+    (
+        textfeed.parse_lines(lines)
+        .observe(parsed_rows, F.count_if("is_corrupt").alias("corrupt"), F.count(F.lit(1)).alias("rows"))
+        .write.parquet(staging)
+    )
+    parsed = spark.read.parquet(staging).withColumn("_in", in_period(year, month))
+
+    corrupt_path = f"{root}/_corrupt_lines/{tag}"
     quality.corrupt_lines(parsed).write.mode("overwrite").parquet(corrupt_path)
-    corrupt = Observation(f"corrupt-{year}-{month}")
-    flagged = parsed.observe(corrupt, F.count_if("is_corrupt").alias("corrupt"), F.count(F.lit(1)).alias("rows"))
-    flagged = flagged.withColumn("_in", in_period(year, month))
     side = side_path(output_root, year, month)
-    enrich_trips(flagged.where(~F.col("_in")), keep=["is_corrupt"]).write.mode("overwrite").parquet(side)
+    enrich_trips(parsed.where(~F.col("_in")), keep=["is_corrupt"]).write.mode("overwrite").parquet(side)
     keys = ["year", "month", "date", "pickup_time_utc"]
-    main = enrich_trips(parsed.withColumn("_in", in_period(year, month)).where(F.col("_in")), keep=["is_corrupt"])
-    n = session.partitions_for(lines)
+    main = enrich_trips(parsed.where(F.col("_in")), keep=["is_corrupt"])
+    n = session.partitions_for(main)
     (
         main.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -82,7 +93,8 @@ def run_text_feed_etl(spark: SparkSession, lines: DataFrame, year: int, month: i
         .partitionBy("year", "month", "date")
         .parquet(output_root)
     )
-    m = corrupt.get
+    fs.remove_own(spark, staging)
+    m = parsed_rows.get
     log.warning("text feed %04d-%02d: %d lines parsed, %d corrupt", year, month, m["rows"], m["corrupt"])
     return {
         "rejected": {r["file_path"]: list(r["missing_columns"]) for r in rejected},

@@ -60,18 +60,53 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     return h.select("file_path", missing.alias("missing_columns")).where(F.size("missing_columns") > 0)
 
 
-def raw_fields(lines: DataFrame) -> DataFrame:
-    """Data lines of complete-header files with each raw column's field text
-    (trimmed, empty as NULL), before typing; blank lines skipped."""
+def _field_text(lines: DataFrame) -> DataFrame:
+    """Per data line of a complete-header file: each raw column's field text (trimmed,
+    empty as NULL) and the line's field count next to its header's.
+
+    Each step is its own projection over named columns, so the split line and every
+    field are computed once per row (the optimizer keeps projections apart when a
+    costly value is used several times), which keeps generated code small.
+    """
     h = headers(lines)
     complete = h.where(F.least(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]) > 0)
-    body = lines.where(F.col("line_no") > 1).withColumn("clean", px.clean_data_line(F.col("line")))
+    body = lines.where(F.col("line_no") > 1).select(
+        "file_path", "line_no", "line", px.clean_data_line(F.col("line")).alias("clean")
+    )
     body = body.where(F.col("clean") != "")
-    joined = body.join(complete, "file_path").withColumn("fields", F.split(F.col("clean"), ",", -1))
-    text = [
-        F.nullif(F.trim(F.try_element_at(F.col("fields"), F.col(f"pos_{c}"))), F.lit("")).alias(c) for c in RAW_COLUMNS
-    ]
-    return joined.select("file_path", F.col("line_no").cast("int").alias("line_no"), *text)
+    joined = body.join(complete, "file_path").select(
+        "file_path",
+        F.col("line_no").cast("int").alias("line_no"),
+        "line",
+        "header_fields",
+        F.split(F.col("clean"), ",", -1).alias("fields"),
+        *[f"pos_{c}" for c in RAW_COLUMNS],
+    )
+    return joined.select(
+        "file_path",
+        "line_no",
+        "line",
+        (F.size("fields") != F.col("header_fields")).alias("field_mismatch"),
+        *[
+            F.nullif(F.trim(F.try_element_at(F.col("fields"), F.col(f"pos_{c}"))), F.lit("")).alias(c)
+            for c in RAW_COLUMNS
+        ],
+    )
+
+
+def raw_fields(lines: DataFrame) -> DataFrame:
+    """Data lines of complete-header files with each raw column's field text
+    (trimmed, empty as NULL), before typing; blank lines skipped."""
+    return _field_text(lines).select("file_path", "line_no", *RAW_COLUMNS)
+
+
+def _typed(c: str):
+    t = RAW_TYPES[c].simpleString()
+    if t == "timestamp_ntz":
+        return px.parse_timestamp(c)
+    if t == "int":
+        return px.parse_count(c)
+    return px.parse_double(c)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -81,31 +116,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is corrupt when its field count differs from its header's, or when a
     non-empty field bound to a raw column fails its type.
     """
-    h = headers(lines)
-    complete = h.where(F.least(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]) > 0)
-    body = lines.where(F.col("line_no") > 1).withColumn("clean", px.clean_data_line(F.col("line")))
-    body = body.where(F.col("clean") != "")
-    joined = body.join(complete, "file_path").withColumn("fields", F.split(F.col("clean"), ",", -1))
-
-    text = {c: F.nullif(F.trim(F.try_element_at(F.col("fields"), F.col(f"pos_{c}"))), F.lit("")) for c in RAW_COLUMNS}
-    typed = {}
-    for c in RAW_COLUMNS:
-        t = RAW_TYPES[c].simpleString()
-        if t == "timestamp_ntz":
-            typed[c] = px.parse_timestamp(text[c])
-        elif t == "int":
-            typed[c] = px.parse_count(text[c])
-        else:
-            typed[c] = px.parse_double(text[c])
-    bad_value = F.lit(False)
-    for c in RAW_COLUMNS:
-        bad_value = bad_value | (text[c].isNotNull() & typed[c].isNull())
-    field_mismatch = F.size("fields") != F.col("header_fields")
-    return joined.select(
+    text = _field_text(lines)
+    typed = text.select(
         "file_path",
-        F.col("line_no").cast("int").alias("line_no"),
-        *[typed[c].alias(c) for c in RAW_COLUMNS],
-        (field_mismatch | bad_value).alias("is_corrupt"),
-        F.when(field_mismatch, F.lit("fields")).when(bad_value, F.lit("value")).alias("corrupt_reason"),
+        "line_no",
+        "line",
+        "field_mismatch",
+        *RAW_COLUMNS,
+        *[_typed(c).alias(f"_v_{c}") for c in RAW_COLUMNS],
+    )
+    flagged = typed.select(
+        "file_path",
+        "line_no",
+        "line",
+        "field_mismatch",
+        *[F.col(f"_v_{c}") for c in RAW_COLUMNS],
+        F.greatest(*[F.col(c).isNotNull() & F.col(f"_v_{c}").isNull() for c in RAW_COLUMNS]).alias("bad_value"),
+    )
+    return flagged.select(
+        "file_path",
+        "line_no",
+        *[F.col(f"_v_{c}").alias(c) for c in RAW_COLUMNS],
+        (F.col("field_mismatch") | F.col("bad_value")).alias("is_corrupt"),
+        F.when(F.col("field_mismatch"), F.lit("fields")).when(F.col("bad_value"), F.lit("value")).alias("corrupt_reason"),
         "line",
     )
