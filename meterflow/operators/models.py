@@ -28,24 +28,31 @@ def valid_pickups(trips: DataFrame) -> DataFrame:
 def hotspot_clusters(trips: DataFrame, k: int = 8, max_iter: int = 30, seed: int = 7, tol: float = 1e-6):
     """Cluster valid pickup positions with k-means (Lloyd iterations, k-means|| start).
 
-    Returns (clusters, assignments): one row per cluster with its centre and trip
-    count, and every valid pickup with its cluster.
+    Repeated positions are first collapsed to one weighted point each (a hash
+    aggregate), which gives exactly the same centres as fitting every pickup
+    while each iteration scans fewer rows. Returns (clusters, assignments): one
+    row per cluster with its centre and trip count, and every distinct valid
+    pickup position with its cluster and its number of trips.
     """
-    points = VectorAssembler(inputCols=["pickup_latitude", "pickup_longitude"], outputCol="features").transform(
-        valid_pickups(trips)
+    positions = valid_pickups(trips).groupBy("pickup_latitude", "pickup_longitude").agg(
+        F.count(F.lit(1)).cast("double").alias("trips")
     )
+    points = VectorAssembler(inputCols=["pickup_latitude", "pickup_longitude"], outputCol="features").transform(positions)
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", predictionCol="cluster_id").fit(points)
-    assigned = model.transform(points).select("pickup_latitude", "pickup_longitude", F.col("cluster_id").cast("int"))
-    centres = model.clusterCenters()
+    model = KMeans(
+        k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", predictionCol="cluster_id", weightCol="trips"
+    ).fit(points)
+    assigned = model.transform(points).select(
+        "pickup_latitude", "pickup_longitude", F.col("cluster_id").cast("int"), F.col("trips").cast("bigint")
+    )
     spark = trips.sparkSession
     centre_df = spark.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)],
+        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster_id int, center_latitude double, center_longitude double",
     )
-    counts = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("trips"))
+    counts = assigned.groupBy("cluster_id").agg(F.sum("trips").alias("trips"))
     clusters = centre_df.join(counts, "cluster_id", "left").select(
-        "cluster_id", "center_latitude", "center_longitude", F.coalesce("trips", F.lit(0)).alias("trips")
+        "cluster_id", "center_latitude", "center_longitude", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")
     )
     return clusters, assigned
 

@@ -58,7 +58,7 @@ def land_csv(df: DataFrame, landing_root: str, columns: list[str] = RAW_COLUMNS,
     staged = df.select(*[F.col(c) for c in columns], year.alias("_y"), month.alias("_m")).where(F.col("_y") != "")
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
     staged.write.options(**CSV_OPTIONS).partitionBy("_y", "_m").csv(staging)
-    written = []
+    written, moves = [], []
     for ydir in fs.list_dirs(spark, staging):
         y = ydir.rsplit("=", 1)[1]
         for mdir in fs.list_dirs(spark, ydir):
@@ -66,8 +66,9 @@ def land_csv(df: DataFrame, landing_root: str, columns: list[str] = RAW_COLUMNS,
             target = period_path(root, int(y), int(m))
             for f in fs.list_files(spark, mdir, recursive=False):
                 name = f.rsplit("/", 1)[1]
-                fs.move(spark, f, f"{target}/{uuid.uuid4().hex[:8]}-{name}")
+                moves.append((f, f"{target}/{uuid.uuid4().hex[:8]}-{name}"))
             written.append(target)
+    fs.move_all(spark, moves)
     fs.remove_own(spark, staging)
     return sorted(set(written))
 
@@ -164,8 +165,8 @@ def read_by_header(spark: SparkSession, paths: list[str], required: list[str] =
     """
     session.prepare(spark)
     groups: "OrderedDict[tuple, list[str]]" = OrderedDict()
-    for p in paths:
-        header = clean_header(fs.first_line(spark, p))
+    for p, line in zip(paths, fs.first_lines(spark, paths)):
+        header = clean_header(line)
         check_required(header, required, where=p)
         groups.setdefault(tuple(header), []).append(p)
     if not groups:

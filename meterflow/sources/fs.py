@@ -6,8 +6,14 @@ always moves through Spark readers and writers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+# Metadata calls to object stores are latency-bound; a month can hold thousands
+# of files, so per-file calls run on a small thread pool.
+METADATA_THREADS = 32
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -83,3 +89,19 @@ def remove_own(spark: SparkSession, path: str) -> None:
     p, fs = _path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> list[str | None]:
+    """First line of each file, read concurrently; same order as ``paths``."""
+    if len(paths) <= 1:
+        return [first_line(spark, p) for p in paths]
+    with ThreadPoolExecutor(max_workers=min(METADATA_THREADS, len(paths))) as pool:
+        return list(pool.map(lambda p: first_line(spark, p), paths))
+
+
+def move_all(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+    """Rename many (src, dst) pairs concurrently."""
+    if not pairs:
+        return
+    with ThreadPoolExecutor(max_workers=min(METADATA_THREADS, len(pairs))) as pool:
+        list(pool.map(lambda sd: move(spark, sd[0], sd[1]), pairs))

@@ -9,17 +9,20 @@ from meterflow.sources.tables import read_table
 def test_hotspots_assign_every_point_to_its_nearest_centre(spark, sf0001):
     trips = read_table(spark, sf0001, "trip_records")
     clusters, assigned = models.hotspot_clusters(trips, k=5)
-    centres = {r["cluster_id"]: (r["center_latitude"], r["center_longitude"]) for r in clusters.collect()}
+    rows = clusters.collect()
+    centres = {r["cluster_id"]: (r["center_latitude"], r["center_longitude"]) for r in rows}
     pts = assigned.collect()
-    assert sum(r["trips"] for r in clusters.collect()) == len(pts) == models.valid_pickups(trips).count()
+    assert sum(r["trips"] for r in rows) == sum(r["trips"] for r in pts) == models.valid_pickups(trips).count()
     c = np.array([centres[i] for i in sorted(centres)])
     for r in pts:
         d = ((c - np.array([r["pickup_latitude"], r["pickup_longitude"]])) ** 2).sum(axis=1)
         assert d[r["cluster_id"]] <= d.min() + 1e-12
     for i, (lat, lon) in centres.items():
-        members = np.array([(r["pickup_latitude"], r["pickup_longitude"]) for r in pts if r["cluster_id"] == i])
-        if len(members):
-            assert np.allclose(members.mean(axis=0), (lat, lon), atol=1e-3)
+        members = [(r["pickup_latitude"], r["pickup_longitude"], r["trips"]) for r in pts if r["cluster_id"] == i]
+        if members:
+            m = np.array(members)
+            mean = (m[:, :2] * m[:, 2:3]).sum(axis=0) / m[:, 2].sum()
+            assert np.allclose(mean, (lat, lon), atol=1e-3)
 
 
 def test_fare_model_beats_the_mean_on_held_out_trips(spark, sf001):
