@@ -20,17 +20,34 @@ def register_table(
     partition_cols: list[str] | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Register an external table over ``path`` unless the name is already taken.
+    """Register an external table over ``path``.
 
-    Dropping such a table later leaves its files in place.
+    A table of that name already over ``path`` is kept as it is; one over another
+    folder is re-pointed (dropping an external table leaves its files in place).
     """
     session.prepare(spark)
     if spark.catalog.tableExists(table):
-        return
+        if _same_path(table_location(spark, table), path):
+            return
+        spark.sql(f"DROP TABLE {table}")
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
     spark.sql(f"CREATE TABLE {table} ({_ddl_columns(schema)}) USING {fmt}{parts} LOCATION '{path}'")
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder a catalog table reads, or None for a view."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _same_path(a: str | None, b: str) -> bool:
+    def norm(p: str) -> str:
+        p = p.rstrip("/")
+        return p[len("file:"):] if p.startswith("file:") else p
+
+    return a is not None and norm(a) == norm(b)
+
+
 def sync_partitions(spark: SparkSession, table: str) -> None:
     """Add partitions found on disk and drop those whose folders vanished."""
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")

@@ -217,3 +217,25 @@ def test_dirty_csv_corrupt_records(spark):
     assert corrupt == {"bad,2,2.5", "2023-05-01 01:02:03,3", "2023-05-01 01:02:03,4,4.5,extra"}
     clean = [r for r in rows if r["_corrupt_record"] is None]
     assert len(clean) == 2 and any(r["n"] is None and r["v"] != r["v"] for r in clean)
+
+
+def test_register_table_repoints_to_a_new_folder(spark, odd_trips):
+    a, b = fresh() + "/a", fresh() + "/b"
+    period(odd_trips, 2024, 1).write.parquet(a)
+    period(odd_trips, 2024, 2).write.parquet(b)
+    catalog.register_table(spark, "repoint_test", a, odd_trips.schema)
+    catalog.register_table(spark, "repoint_test", b, odd_trips.schema)
+    assert spark.table("repoint_test").count() == period(odd_trips, 2024, 2).count()
+
+
+def test_period_is_required(spark):
+    with pytest.raises(ValueError, match="period"):
+        etl.run_trip_etl(spark, fresh(), fresh(), None, None)
+
+
+def test_session_clock_is_pinned_to_utc(spark):
+    from meterflow import session
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    session.prepare(spark)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
