@@ -71,7 +71,7 @@ def fare_training_rows(trips: DataFrame) -> DataFrame:
         F.hour(p).alias("pickup_hour"),
         F.dayofweek(p).alias("pickup_day_of_week"),
         F.col("fare_amount"),
-        F.xxhash64(*trips.columns).alias("_row_hash"),
+        F.xxhash64(*[c for c in trips.columns if c != "file_path"]).alias("_row_hash"),
     )
     return rows.where(
         F.col(p).isNotNull()
@@ -83,7 +83,11 @@ def fare_training_rows(trips: DataFrame) -> DataFrame:
 
 
 def split_held_out(rows: DataFrame, percent: int = 20):
-    """Deterministic train / held-out split by a hash of the whole row."""
+    """Deterministic train / held-out split by a hash of the row's values.
+
+    The landing file is left out of the hash, so a trip repeated by a retried
+    upload falls on the same side and never leaks from training into scoring.
+    """
     bucket = F.pmod(F.col("_row_hash"), F.lit(100))
     return rows.where(bucket >= percent), rows.where(bucket < percent)
 
