@@ -59,6 +59,10 @@ def hotspot_clusters(trips: DataFrame, k: int = 8, max_iter: int = 30, seed: int
 
 FEATURES = ["trip_distance", "trip_duration_minutes", "pickup_hour", "pickup_day_of_week"]
 
+# Upper ends of a plausible city trip, used to bound the numeric features.
+MAX_FEATURE_MILES = 60.0
+MAX_FEATURE_MINUTES = 180.0
+
 
 def fare_training_rows(trips: DataFrame) -> DataFrame:
     """Trips usable for learning fares: known features and a plausible fare."""
@@ -95,16 +99,29 @@ def split_held_out(rows: DataFrame, percent: int = 20):
 def fare_model(trips: DataFrame, held_out_percent: int = 20):
     """Fit a linear fare model on distance, duration, hour and weekday; score held-out trips.
 
-    Hour and weekday are one-hot encoded. Returns (model, scored held-out rows).
+    Hour and weekday are one-hot encoded; the fit uses a Huber loss so rare
+    extreme fares do not pull the line. Returns (model, scored held-out rows).
     """
     train, test = split_held_out(fare_training_rows(trips), held_out_percent)
     encoder = OneHotEncoder(
         inputCols=["pickup_hour", "pickup_day_of_week"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"
     )
+    # Distance and duration enter clipped to a plausible trip, so a meter left
+    # running for a day cannot extrapolate the line to an absurd fare.
+    clip = {
+        "distance_feature": F.least(F.col("trip_distance"), F.lit(MAX_FEATURE_MILES)),
+        "duration_feature": F.least(F.col("trip_duration_minutes"), F.lit(MAX_FEATURE_MINUTES)),
+    }
+    train, test = train.withColumns(clip), test.withColumns(clip)
     assembler = VectorAssembler(
-        inputCols=["trip_distance", "trip_duration_minutes", "hour_vec", "weekday_vec"], outputCol="features"
+        inputCols=["distance_feature", "duration_feature", "hour_vec", "weekday_vec"], outputCol="features"
+    )
+    # Huber loss: a few extreme fares (refund corrections, keyed-in 9,999s) would
+    # otherwise dominate a squared-error fit.
+    reg = LinearRegression(
+        featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare",
+        loss="huber", epsilon=1.35, regParam=0.0, maxIter=100,
     )
-    reg = LinearRegression(featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare", regParam=0.01)
     model = Pipeline(stages=[encoder, assembler, reg]).fit(train)
     scored = model.transform(test).select(
         "trip_id", "pickup_datetime", *FEATURES, "fare_amount", "predicted_fare"
@@ -112,17 +129,22 @@ def fare_model(trips: DataFrame, held_out_percent: int = 20):
     return model, scored
 
 
-def regression_metrics(scored: DataFrame) -> DataFrame:
-    """Held-out RMSE, MAE and R² of a scored set, in one aggregate."""
+def regression_metrics(scored: DataFrame, baseline: float | None = None) -> DataFrame:
+    """Held-out RMSE, MAE and R² of a scored set in one aggregate, plus the MAE of
+    always predicting ``baseline`` (for example the training median)."""
     err = F.col("predicted_fare") - F.col("fare_amount")
+    base = F.lit(baseline if baseline is not None else 0.0) - F.col("fare_amount")
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
+        F.avg(F.abs(base)).alias("baseline_mae"),
         F.sum(err * err).alias("sse"),
         F.variance("fare_amount").alias("var"),
     )
-    return stats.select("n", "rmse", "mae", (1 - F.col("sse") / ((F.col("n") - 1) * F.col("var"))).alias("r2"))
+    return stats.select(
+        "n", "rmse", "mae", "baseline_mae", (1 - F.col("sse") / ((F.col("n") - 1) * F.col("var"))).alias("r2")
+    )
 
 
 __all__ = ["hotspot_clusters", "fare_model", "regression_metrics"]

@@ -25,11 +25,14 @@ def test_hotspots_assign_every_point_to_its_nearest_centre(spark, sf0001):
             assert np.allclose(mean, (lat, lon), atol=1e-3)
 
 
-def test_fare_model_beats_the_mean_on_held_out_trips(spark, sf001):
-    model, scored = models.fare_model(read_table(spark, sf001, "trip_records"))
-    m = models.regression_metrics(scored).first()
+def test_fare_model_beats_a_constant_on_held_out_trips(spark, sf001):
+    trips = read_table(spark, sf001, "trip_records")
+    model, scored = models.fare_model(trips)
+    train, _ = models.split_held_out(models.fare_training_rows(trips))
+    median = train.approxQuantile("fare_amount", [0.5], 0.0)[0]
+    m = models.regression_metrics(scored, median).first()
     assert m["n"] > 100
-    assert m["r2"] > 0.1
+    assert m["mae"] < 0.8 * m["baseline_mae"]
 
 
 def test_held_out_split_is_disjoint_and_repeatable(spark, sf001):
