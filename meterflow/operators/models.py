@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow import session
 from meterflow.functions import trips as fx
 
 
@@ -38,6 +39,8 @@ def hotspot_clusters(trips: DataFrame, k: int = 8, max_iter: int = 30, seed: int
         F.count(F.lit(1)).cast("double").alias("trips")
     )
     points = VectorAssembler(inputCols=["pickup_latitude", "pickup_longitude"], outputCol="features").transform(positions)
+    # Every k-means iteration is a pass over these partitions: size them to the data.
+    points = points.coalesce(session.partitions_for(trips.select("pickup_latitude", "pickup_longitude")))
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(
         k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", predictionCol="cluster_id", weightCol="trips"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,16 +49,36 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Shuffle partitions for ``df``: its estimated size over ``target_bytes``, at least
-    ``spark.sql.shuffle.partitions``.
+    """Partitions for ``df``: its estimated size over ``target_bytes``, at least the
+    cluster's default parallelism (one task per core).
 
     The estimate is the optimizer's size statistic (file sizes for scans), so the
     count follows the input: a month of a 100 TB history gets thousands of tasks,
-    a test table gets the session default.
+    a test table gets one per core.
     """
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    floor = int(df.sparkSession.sparkContext.defaultParallelism)
     try:
         size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
         return floor
     return max(floor, -(-size // target_bytes))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Temporarily use ``n`` shuffle partitions (no change when ``n`` is None).
+
+    A streaming query copies the session settings when it starts and keeps its
+    state partition count for the life of its checkpoint, so this is how a stream
+    gets a state layout sized for it without changing the caller's session.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
