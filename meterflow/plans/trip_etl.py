@@ -46,6 +46,16 @@ class EtlReport:
     output_root: str = ""
     side_path: str = ""
 
+    def to_dataframe(self, spark: SparkSession) -> DataFrame:
+        """The report as one row: period, row counts, then ``null_<column>`` and ``<column>_nan``."""
+        values = {"period": self.period, "rows_in": self.rows_in, "rows_written": self.rows_written, "rows_side": self.rows_side}
+        values.update({f"null_{c}": n for c, n in self.null_counts.items()})
+        values.update(self.nan_counts)
+        fields = [T.StructField("period", T.StringType(), False)] + [
+            T.StructField(k, T.LongType(), False) for k in values if k != "period"
+        ]
+        return spark.createDataFrame([tuple(values.values())], T.StructType(fields))
+
 
 def side_path(output_root: str, year: int, month: int, side_root: str | None = None) -> str:
     """Folder holding a period's NULL-pickup and out-of-period rows (hidden from table reads)."""
