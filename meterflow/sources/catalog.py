@@ -82,6 +82,13 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
+def publish_persistent_view(spark: SparkSession, name: str, sql: str) -> None:
+    """Store a view definition in the catalog. It may read catalog tables and
+    views only (not session views), and is recomputed on each read."""
+    session.prepare(spark)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+
+
 def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Store a query result as a table, fully replaced on each run."""
     writer = df.write.mode("overwrite").format("parquet")

@@ -222,15 +222,17 @@ def infer_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def create_csv_view(spark: SparkSession, view: str, root: str, schema: T.StructType = RAW_SCHEMA) -> None:
+def create_csv_view(
+    spark: SparkSession, view: str, root: str, schema: T.StructType = RAW_SCHEMA, delimiter: str = ","
+) -> None:
     """Define a SQL view over every CSV file under ``root``, typed by ``schema``.
 
     The view reads files in place. Spark caches the file list, so call
-    ``refresh_view`` after new files land.
+    ``refresh_view`` after new files land. The delimiter is stated, not sniffed.
     """
     session.prepare(spark)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    opts = dict(CSV_OPTIONS, path=root, recursiveFileLookup="true")
+    opts = dict(CSV_OPTIONS, path=root, recursiveFileLookup="true", sep=delimiter)
     opt_sql = ", ".join(f"`{k}` '{v}'" for k, v in opts.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` ({cols}) USING csv OPTIONS ({opt_sql})")
 

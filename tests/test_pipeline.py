@@ -239,3 +239,22 @@ def test_session_clock_is_pinned_to_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     session.prepare(spark)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_persistent_view_over_a_catalog_table(spark, odd_trips):
+    root = fresh() + "/trips"
+    period(odd_trips, 2024, 3).write.parquet(root)
+    catalog.register_table(spark, "march_trips", root, odd_trips.schema)
+    catalog.publish_persistent_view(spark, "march_fares", "SELECT file_path, fare_amount FROM march_trips")
+    assert spark.table("march_fares").count() == period(odd_trips, 2024, 3).count()
+
+
+def test_csv_view_with_another_delimiter(spark):
+    from pyspark.sql import types as T
+
+    root = fresh()
+    # A made-up semicolon-separated file.
+    write_text(f"{root}/x/a.csv", ["a;b", "1;2.5", "3;"])
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType())])
+    csv.create_csv_view(spark, "semicolon_view", root, schema, delimiter=";")
+    assert sorted(tuple(r) for r in spark.sql("SELECT * FROM semicolon_view").collect()) == [(1, 2.5), (3, None)]
