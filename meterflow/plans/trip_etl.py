@@ -98,6 +98,7 @@ def run_trip_etl(
     month: int,
     local_tz: str = fx.LOCAL_TIME_ZONE,
     side_root: str | None = None,
+    overwrite: str = "dynamic",
 ) -> EtlReport:
     """Enrich one landing period into the processed table.
 
@@ -106,9 +107,17 @@ def run_trip_etl(
     period under ``year=/month=/date=`` replacing only those dates, and writes the
     other rows (NULL or out-of-period pickups) to the period's side folder, so a
     stray row can never replace a date of another month.
+
+    ``overwrite='static'`` instead replaces the whole output root with this
+    period's rows, every row in the partition of its own pickup date and no side
+    folder: only for a root that holds nothing but this period.
     """
     if year is None or month is None:
         raise ValueError("the landing period (year, month) is required")
+    if overwrite not in parquet.OVERWRITE_MODES:
+        raise ValueError(f"overwrite must be one of {parquet.OVERWRITE_MODES}")
+    if overwrite == "static":
+        return _run_static(spark, landing_root, output_root, year, month, local_tz)
     session.prepare(spark)
     period = f"{int(year):04d}-{int(month):02d}"
     raw = csv.read_period(spark, landing_root, year, month)
@@ -153,6 +162,25 @@ def run_trip_etl(
     return report
 
 
+def _run_static(spark: SparkSession, landing_root: str, output_root: str, year: int, month: int, local_tz: str) -> EtlReport:
+    session.prepare(spark)
+    period = f"{int(year):04d}-{int(month):02d}"
+    raw = csv.read_period(spark, landing_root, year, month)
+    seen = Observation(f"input-static-{period}")
+    enriched = enrich_trips(raw.observe(seen, *input_metrics(raw)), local_tz)
+    parquet.write_partitioned(enriched, output_root, overwrite="static")
+    m = seen.get
+    return EtlReport(
+        period=period,
+        rows_in=int(m["rows"]),
+        null_counts={c: int(m[f"null:{c}"]) for c in RAW_COLUMNS},
+        nan_counts={k.split(":", 1)[1] + "_nan": int(v) for k, v in m.items() if k.startswith("nan:")},
+        rows_written=int(m["rows"]),
+        output_root=output_root,
+        side_path=side_path(output_root, year, month),
+    )
+
+
 def read_run_output(spark: SparkSession, report: EtlReport) -> DataFrame:
     """The rows one run wrote: its dates in the processed table plus its side folder."""
     y, m = (int(x) for x in report.period.split("-"))

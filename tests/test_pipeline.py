@@ -258,3 +258,13 @@ def test_csv_view_with_another_delimiter(spark):
     schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType())])
     csv.create_csv_view(spark, "semicolon_view", root, schema, delimiter=";")
     assert sorted(tuple(r) for r in spark.sql("SELECT * FROM semicolon_view").collect()) == [(1, 2.5), (3, None)]
+
+
+def test_static_overwrite_replaces_the_whole_root(spark, odd_trips, landed):
+    out = fresh() + "/processed"
+    etl.run_trip_etl(spark, landed, out, 2024, 6)
+    report = etl.run_trip_etl(spark, landed, out, 2024, 5, overwrite="static")
+    table = parquet.read_processed(spark, out)
+    rows = period(odd_trips, 2024, 5)
+    assert report.rows_in == rows.count() == table.count()
+    assert table.exceptAll(enrich_trips(rows)).count() == 0
