@@ -162,13 +162,29 @@ def run_trip_etl(
     return report
 
 
+# Enriched columns that keep each raw column's NULLs and NaNs (rounding keeps both).
+RAW_TO_ENRICHED = {
+    "pickup_datetime": "pickup_time_utc",
+    "dropoff_datetime": "dropoff_time_utc",
+    "trip_distance": "trip_distance_miles",
+}
+
+
 def _run_static(spark: SparkSession, landing_root: str, output_root: str, year: int, month: int, local_tz: str) -> EtlReport:
     session.prepare(spark)
     period = f"{int(year):04d}-{int(month):02d}"
-    raw = csv.read_period(spark, landing_root, year, month)
-    seen = Observation(f"input-static-{period}")
-    enriched = enrich_trips(raw.observe(seen, *input_metrics(raw)), local_tz)
-    parquet.write_partitioned(enriched, output_root, overwrite="static")
+    enriched = enrich_trips(csv.read_period(spark, landing_root, year, month), local_tz)
+    as_raw = enriched.select(*[F.col(RAW_TO_ENRICHED.get(c, c)).alias(c) for c in RAW_COLUMNS])
+    seen = Observation(f"written-static-{period}")
+    renamed = {c: F.col(RAW_TO_ENRICHED.get(c, c)) for c in RAW_COLUMNS}
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    exprs += [F.count_if(renamed[c].isNull()).alias(f"null:{c}") for c in RAW_COLUMNS]
+    exprs += [
+        F.count_if(F.isnan(renamed[c])).alias(f"nan:{c}")
+        for c in RAW_COLUMNS
+        if isinstance(as_raw.schema[c].dataType, (T.DoubleType, T.FloatType))
+    ]
+    parquet.write_partitioned(enriched, output_root, overwrite="static", observation=(seen, exprs))
     m = seen.get
     return EtlReport(
         period=period,

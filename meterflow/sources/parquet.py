@@ -18,6 +18,7 @@ def write_partitioned(
     sort_col: str = "pickup_time_utc",
     partition_cols: list[str] = PARTITION_COLUMNS,
     num_partitions: int | None = None,
+    observation=None,
 ) -> None:
     """Write ``df`` under ``year=/month=/date=`` folders, rows sorted by time in each date.
 
@@ -26,12 +27,19 @@ def write_partitioned(
     on the partition keys plus the sort column, so one very large date is spread
     over several tasks, and each written file is sorted with disjoint time ranges.
     The task count follows the input size (``session.partitions_for``).
+    ``observation`` is an ``(Observation, [metric columns])`` pair collected on the
+    rows as they are written.
     """
     if overwrite not in OVERWRITE_MODES:
         raise ValueError(f"overwrite must be one of {OVERWRITE_MODES}")
     keys = [*partition_cols, sort_col]
     n = num_partitions or session.partitions_for(df)
     laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    if observation is not None:
+        # Observed after the range exchange: range sampling re-runs its input,
+        # so metrics taken before it would count rows twice.
+        obs, exprs = observation
+        laid_out = laid_out.observe(obs, *exprs)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
