@@ -55,7 +55,14 @@ def land_csv(df: DataFrame, landing_root: str, columns: list[str] = RAW_COLUMNS,
     session.prepare(spark)
     root = landing_root.rstrip("/")
     year, month = _period_parts(path_col)
-    staged = df.select(*[F.col(c) for c in columns], year.alias("_y"), month.alias("_m")).where(F.col("_y") != "")
+    staged = df.select(
+        *[F.col(c) for c in columns], F.col(path_col).alias("_object"), year.alias("_y"), month.alias("_m")
+    ).where(F.col("_y") != "")
+    # Range-partitioned so each task covers a contiguous slice of one or two
+    # periods (few files per folder), and a very large object still splits
+    # across tasks by time.
+    order = ["_y", "_m", "_object"] + [c for c in ("pickup_datetime",) if c in columns]
+    staged = staged.repartitionByRange(session.partitions_for(df), *order).drop("_object")
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
     staged.write.options(**CSV_OPTIONS).partitionBy("_y", "_m").csv(staging)
     written, moves = [], []
