@@ -49,14 +49,18 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partitions for ``df``: its estimated size over ``target_bytes``, at least the
-    cluster's default parallelism (one task per core).
+    """Partitions for ``df``: its estimated size over ``target_bytes``, and at least
+    one per core up to ``spark.sql.shuffle.partitions``.
 
     The estimate is the optimizer's size statistic (file sizes for scans), so the
     count follows the input: a month of a 100 TB history gets thousands of tasks,
-    a test table gets one per core.
+    a test table gets one per core, and a small write on a large cluster does not
+    scatter into thousands of tiny files.
     """
-    floor = int(df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    floor = min(
+        int(spark.sparkContext.defaultParallelism), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
     try:
         size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
