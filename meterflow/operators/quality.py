@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions import trips as fx
-from meterflow.operators.enrich import enrichment_columns
 
 
 def null_counts(df: DataFrame) -> DataFrame:
