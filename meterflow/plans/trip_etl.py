@@ -1,21 +1,25 @@
 """Monthly trip enrichment: landing CSV of one period in, partitioned Parquet out.
 
-Plan shape (two scans of the period's CSV, no caching):
-
-* side job: observe input metrics (rows, NULLs per column, NaNs per numeric
-  column) over every row, keep the rows whose pickup is NULL or outside the
-  period, write them to the period's side folder;
-* main job: keep in-period rows, enrich, range-partition on
-  (year, month, date, pickup) so a very busy date is split over several tasks,
-  sort within partitions, and overwrite only the dates written.
-
-The metrics are collected with ``DataFrame.observe`` on the side job, which has
-no range sampling, so they are exact and cost no extra pass over the data.
+Plan shape (one parse of the period's CSV):
+
+* read job: parse the CSV (bound by header name) into a staging Parquet table in
+  the output folder, observing input metrics (rows, NULLs per column, NaNs per
+  numeric column) on the way;
+* side job: from the staging table, write rows whose pickup is NULL or outside
+  the period to the period's side folder;
+* main job: from the staging table, enrich the in-period rows, range-partition
+  on (year, month, date, pickup) so a very busy date is split over several
+  tasks, sort within partitions, and overwrite only the dates written.
+
+Metrics are collected with ``DataFrame.observe`` on jobs without range sampling
+(which would re-run its input), so they cost no extra pass. The staging table is
+removed at the end of the run that made it.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -123,14 +127,18 @@ def run_trip_etl(
     raw = csv.read_period(spark, landing_root, year, month)
     report = EtlReport(period=period, output_root=output_root, side_path=side_path(output_root, year, month, side_root))
 
+    # Parse the CSV once into a staging table next to the output; both writes
+    # read it, and a lost executor later never sends the job back to the CSV.
+    staging = f"{output_root.rstrip('/')}/_reading-{uuid.uuid4().hex[:12]}"
     seen = Observation(f"input-{period}")
-    main, _ = enrich_period(raw, year, month, local_tz)
-    _, side = enrich_period(raw.observe(seen, *input_metrics(raw)), year, month, local_tz)
+    raw.drop("source_file").observe(seen, *input_metrics(raw)).write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    main, side = enrich_period(staged, year, month, local_tz)
     side_rows = Observation(f"side-{period}")
     side.observe(side_rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(report.side_path)
 
     written = Observation(f"written-{period}")
-    n = session.partitions_for(raw)
+    n = session.partitions_for(staged)
     keys = ["year", "month", "date", "pickup_time_utc"]
     laid_out = main.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     laid_out = laid_out.observe(written, F.count(F.lit(1)).alias("rows"))
@@ -141,6 +149,7 @@ def run_trip_etl(
         .parquet(output_root)
     )
 
+    fs.remove_own(spark, staging)
     m = seen.get
     report.rows_in = int(m["rows"])
     report.null_counts = {c: int(m[f"null:{c}"]) for c in RAW_COLUMNS}
