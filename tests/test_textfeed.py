@@ -125,12 +125,20 @@ def test_rejected_files_are_reported_with_missing_names(spark, sf001):
     assert expected, "the feed has files with broken headers"
 
 
-def test_text_feed_etl_rows(spark, sf001):
-    out = text_feed.text_feed_etl(spark, sf001, 2024, 3)
-    _, expected = brute_force(sf001)
-    n = sum(1 for k in expected if k[0].startswith("landing/2024/03/"))
-    assert out.count() == n
-    assert "is_corrupt" in out.columns and len(out.columns) == 24
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_text_feed_etl_rows(spark, scale):
+    from pyspark.sql import functions as F
+
+    from meterflow.operators.enrich import enrich_trips
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    out = text_feed.text_feed_etl(spark, data_dir, 2024, 3)
+    _, expected = brute_force(data_dir)
+    assert out.count() == sum(1 for k in expected if k[0].startswith("landing/2024/03/"))
+    assert len(out.columns) == 24 and out.columns[-1] == "is_corrupt"
+    parsed = text_feed.landing_lines_parse(spark, data_dir).where(F.col("file_path").startswith("landing/2024/03/"))
+    want = enrich_trips(parsed, keep=["is_corrupt"])
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
 def test_timestamp_parse_of_feed_fields(spark, odd):
