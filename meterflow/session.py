@@ -52,8 +52,8 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Partitions for ``df``: its estimated size over ``target_bytes``, and at least
     one per core up to ``spark.sql.shuffle.partitions``.
 
-    The estimate is the optimizer's size statistic (file sizes for scans), so the
-    count follows the input: a month of a 100 TB history gets thousands of tasks,
+    The estimate is the total size of the plan's inputs (file sizes for scans), so
+    the count follows the input: a month of a 100 TB history gets thousands of tasks,
     a test table gets one per core, and a small write on a large cluster does not
     scatter into thousands of tiny files.
     """
@@ -62,7 +62,10 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
         int(spark.sparkContext.defaultParallelism), int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        # Sum of the scanned inputs: without cost-based statistics a join's own
+        # estimate is the product of its sides, which says nothing about volume.
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     except Exception:
         return floor
     return max(floor, -(-size // target_bytes))

@@ -26,3 +26,12 @@ def test_shuffle_setting_is_restored(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     with session.shuffle_partitions(spark, None):
         assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_partition_count_of_a_join_follows_its_inputs(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    trips = read_table(spark, data, "trip_records")
+    files = read_table(spark, data, "landing_files")
+    joined = trips.join(files, "file_path")
+    alone = session.partitions_for(trips, target_bytes=64 * 1024)
+    assert alone <= session.partitions_for(joined, target_bytes=64 * 1024) <= alone + 2
