@@ -268,3 +268,18 @@ def test_static_overwrite_replaces_the_whole_root(spark, odd_trips, landed):
     rows = period(odd_trips, 2024, 5)
     assert report.rows_in == rows.count() == table.count()
     assert table.exceptAll(enrich_trips(rows)).count() == 0
+
+
+def test_a_busy_date_is_split_over_sorted_disjoint_files(spark, odd):
+    out = fresh() + "/processed"
+    enriched = enrich_trips(read_table(spark, odd, "trip_records"))
+    parquet.write_partitioned(enriched, out, overwrite="static", num_partitions=64)
+    files = sorted(glob.glob(f"{out}/year=2024/month=12/date=2024-12-31/*.parquet"))
+    assert len(files) > 1
+    ranges = []
+    for f in files:
+        times = pq.read_table(f, columns=["pickup_time_utc"]).column(0).to_pylist()
+        assert times == sorted(times)
+        ranges.append((times[0], times[-1]))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
