@@ -44,10 +44,15 @@ def corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrupt
 
 
-def period_lines(lines: DataFrame, year: int, month: int) -> DataFrame:
-    """Lines of files in the folder ``landing/YYYY/MM/`` (a prefix filter pushed to the scan)."""
-    prefix = f"landing/{int(year):04d}/{int(month):02d}/"
-    return lines.where(F.col("file_path").startswith(prefix) | F.col("file_path").contains("/" + prefix))
+def period_lines(lines: DataFrame, year: int, month: int, root: str = "landing/") -> DataFrame:
+    """Lines of files in the folder ``{root}YYYY/MM/``.
+
+    ``file_path`` holds object paths relative to the bucket. A plain prefix filter
+    is pushed into the Parquet scan, where row-group statistics on ``file_path``
+    let it skip other periods.
+    """
+    prefix = f"{root}{int(year):04d}/{int(month):02d}/"
+    return lines.where(F.col("file_path").startswith(prefix))
 
 
 def run_text_feed_etl(spark: SparkSession, lines: DataFrame, year: int, month: int, output_root: str) -> dict:
