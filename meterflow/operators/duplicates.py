@@ -68,10 +68,13 @@ def file_fingerprints(trips: DataFrame, columns: list[str] = TRIP_VALUE_COLUMNS)
     """Per file: row count and two order-independent 64-bit hash sums of its rows.
 
     Equal multisets of rows always give equal fingerprints; sums are taken as
-    decimals so they never overflow.
+    decimals so they never overflow. Doubles hash with ``-0.0`` folded into
+    ``0.0``, as grouping and joins compare them.
     """
-    h1 = F.xxhash64(*columns).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("second-seed"), *columns).cast("decimal(38,0)")
+    doubles = {f.name for f in trips.schema.fields if f.dataType.simpleString() in ("double", "float")}
+    keyed = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in doubles else F.col(c) for c in columns]
+    h1 = F.xxhash64(*keyed).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("second-seed"), *keyed).cast("decimal(38,0)")
     return trips.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
     )

@@ -107,11 +107,12 @@ def test_a_near_copy_is_not_a_copy(spark):
 
     # Made-up rows: b.csv repeats a.csv exactly, c.csv differs in one multiplicity.
     rows = [("a.csv", 1.0), ("a.csv", 1.0), ("a.csv", 2.0), ("b.csv", 1.0), ("b.csv", 2.0), ("b.csv", 1.0),
-            ("c.csv", 1.0), ("c.csv", 2.0), ("c.csv", 2.0), ("d.csv", float("nan")), ("e.csv", float("nan"))]
+            ("c.csv", 1.0), ("c.csv", 2.0), ("c.csv", 2.0), ("d.csv", float("nan")), ("e.csv", float("nan")),
+            ("f.csv", 0.0), ("g.csv", -0.0)]
     trips = spark.createDataFrame(rows, "file_path string, v double")
     landed = spark.createDataFrame(
-        [(f, __import__("datetime").datetime(2024, 1, i + 1)) for i, f in enumerate(["a.csv", "b.csv", "c.csv", "d.csv", "e.csv"])],
+        [(f, __import__("datetime").datetime(2024, 1, i + 1)) for i, f in enumerate(["a.csv", "b.csv", "c.csv", "d.csv", "e.csv", "f.csv", "g.csv"])],
         "file_path string, landed_at timestamp_ntz",
     )
     got = sorted(tuple(r) for r in retried_file_copies(trips, landed, ["v"]).collect())
-    assert got == [("b.csv", "a.csv", 3), ("e.csv", "d.csv", 1)]
+    assert got == [("b.csv", "a.csv", 3), ("e.csv", "d.csv", 1), ("g.csv", "f.csv", 1)]
