@@ -45,6 +45,9 @@ def hotspot_clusters(trips: DataFrame, k: int = 8, max_iter: int = 30, seed: int
     model = KMeans(
         k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", predictionCol="cluster_id", weightCol="trips"
     ).fit(points)
+    # The cache only serves the fit's iterations; the lazy results below
+    # recompute their single pass from the (deterministic) lineage.
+    points.unpersist()
     assigned = model.transform(points).select(
         "pickup_latitude", "pickup_longitude", F.col("cluster_id").cast("int"), F.col("trips").cast("bigint")
     )
