@@ -59,15 +59,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, without its line break; None for an empty file."""
+    """The first line of a text file, without its line break; None for an empty file.
+
+    Compressed files (``.gz``, ``.bz2``, ...) are decompressed by the codec their
+    name implies, as Spark's readers do.
+    """
     jvm = spark.sparkContext._jvm
     p, fs = _path(spark, path)
-    stream = fs.open(p)
+    raw = fs.open(p)
     try:
+        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
+        codec = codecs.getCodec(p)
+        stream = codec.createInputStream(raw) if codec is not None else raw
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine()
     finally:
-        stream.close()
+        raw.close()
 
 
 def move(spark: SparkSession, src: str, dst: str) -> None:

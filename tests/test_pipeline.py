@@ -283,3 +283,17 @@ def test_a_busy_date_is_split_over_sorted_disjoint_files(spark, odd):
         ranges.append((times[0], times[-1]))
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_gzipped_landing_files_are_read_by_header(spark):
+    import gzip
+
+    root = fresh() + "/landing"
+    os.makedirs(f"{root}/2024/01")
+    # A made-up gzipped landing file with latitude before longitude.
+    header = RAW_COLUMNS[:2] + ["pickup_latitude", "pickup_longitude"] + RAW_COLUMNS[4:]
+    line = "2024-01-15 08:30:00,2024-01-15 08:45:00,40.75,-73.98,-73.97,40.76,1,2.1,12.5,2.5,15.0"
+    with gzip.open(f"{root}/2024/01/a.csv.gz", "wt") as fh:
+        fh.write(",".join(header) + "\n" + line + "\n")
+    row = csv.read_period(spark, root, 2024, 1).first()
+    assert (row["pickup_latitude"], row["pickup_longitude"], row["total_amount"]) == (40.75, -73.98, 15.0)
