@@ -21,7 +21,7 @@ MOST_PASSES = 3
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
 #: Texts of a source that are laid out by one task, and slots that are made from one row.
-STRETCH = 50_000
+STRETCH = 10_000
 
 _WORD = "[^\\x20\\x09-\\x0D]+"
 #: Primes above any block number: multiplying by one permutes the numbers below a count.
@@ -125,7 +125,8 @@ def _taken_pieces(layout: DataFrame, targets: DataFrame, seed: int) -> DataFrame
         F.least(F.col("size"), (F.col("piece_block") + 1) * BLOCK_WORDS - F.col("place")).alias("end"),
     )
     same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("piece_block"))
-    return draw_slots(targets, seed).join(pieces, same).drop("of", "piece_block")
+    # Slots come from one small row a source, so their estimated size would have them broadcast.
+    return draw_slots(targets, seed).hint("merge").join(pieces, same).drop("of", "piece_block")
 
 
 def _planned(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
