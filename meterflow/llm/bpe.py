@@ -26,7 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 #: Words whose ids a Python worker remembers; the oldest half goes when it is full.
-WORD_CACHE = 600_000
+WORD_CACHE = 200_000
+#: Pairs of tokens of which it remembers whether they can be neighbours.
+PAIR_CACHE = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -87,7 +89,7 @@ class BytePairTokenizer:
         self._split = regex.compile(split_pattern)
         self._halves: dict[int, tuple[int, int]] = {}
         self._merged: dict[tuple[int, int], int] = {}
-        self._adjacent = _Memo(self._compatible, 2_000_000)
+        self._adjacent = _Memo(self._compatible, PAIR_CACHE)
         self._shorter: dict[int, int] = {}  # the next shorter token with which a token begins
         self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._reach = max(map(len, ranks))
