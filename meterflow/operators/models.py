@@ -65,13 +65,8 @@ def hotspot_clusters(trips: DataFrame, k: int = 8, max_iter: int = 30, seed: int
 
 FEATURES = ["trip_distance", "trip_duration_minutes", "pickup_hour", "pickup_day_of_week"]
 
-# Upper ends of a plausible city trip, used to bound the numeric features.
-MAX_FEATURE_MILES = 60.0
-MAX_FEATURE_MINUTES = 180.0
-
-
 def fare_training_rows(trips: DataFrame) -> DataFrame:
-    """Trips usable for learning fares: known features and a plausible fare."""
+    """Every trip with known features and a known fare, however unusual."""
     p, d = "pickup_datetime", "dropoff_datetime"
     rows = trips.select(
         fx.trip_id(p, d).alias("trip_id"),
@@ -86,9 +81,10 @@ def fare_training_rows(trips: DataFrame) -> DataFrame:
     return rows.where(
         F.col(p).isNotNull()
         & F.col("trip_duration_minutes").isNotNull()
-        & F.col("trip_distance").between(0.0, 200.0)
+        & F.col("trip_distance").isNotNull()
         & ~F.isnan("trip_distance")
-        & fx.amount_valid("fare_amount")
+        & F.col("fare_amount").isNotNull()
+        & ~F.isnan("fare_amount")
     )
 
 
@@ -112,13 +108,12 @@ def fare_model(trips: DataFrame, held_out_percent: int = 20):
     encoder = OneHotEncoder(
         inputCols=["pickup_hour", "pickup_day_of_week"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"
     )
-    # Distance and duration enter clipped to a plausible trip, so a meter left
-    # running for a day cannot extrapolate the line to an absurd fare.
-    clip = {
-        "distance_feature": F.least(F.col("trip_distance"), F.lit(MAX_FEATURE_MILES)),
-        "duration_feature": F.least(F.col("trip_duration_minutes"), F.lit(MAX_FEATURE_MINUTES)),
-    }
-    train, test = train.withColumns(clip), test.withColumns(clip)
+    # Distance and duration enter within the range that nearly all training trips span, so
+    # a meter left running for a day cannot bend the line; the trip itself is still scored.
+    names = {"trip_distance": "distance_feature", "trip_duration_minutes": "duration_feature"}
+    bounds = train.approxQuantile(list(names), [0.005, 0.995], 0.001)
+    bounds = {new: (F.greatest(F.least(F.col(old), F.lit(b[1])), F.lit(b[0])) if b else F.col(old)) for (old, new), b in zip(names.items(), bounds, strict=True)}
+    train, test = train.withColumns(bounds), test.withColumns(bounds)
     assembler = VectorAssembler(
         inputCols=["distance_feature", "duration_feature", "hour_vec", "weekday_vec"], outputCol="features"
     )

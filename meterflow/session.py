@@ -25,7 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage. Only when it is unset (tests,
-    a laptop) is a fresh local folder made and registered as the checkpoint dir.
+    a laptop) and the master is local is a fresh local folder made and registered as the
+    checkpoint dir; on a cluster other machines would not see it, so that is an error.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -35,6 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="meterflow-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -61,13 +64,10 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     floor = min(
         int(spark.sparkContext.defaultParallelism), int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    try:
-        # Sum of the scanned inputs: without cost-based statistics a join's own
-        # estimate is the product of its sides, which says nothing about volume.
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    except Exception:
-        return floor
+    # Sum of the scanned inputs: without cost-based statistics a join's own
+    # estimate is the product of its sides, which says nothing about volume.
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     return max(floor, -(-size // target_bytes))
 
 

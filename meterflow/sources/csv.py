@@ -57,7 +57,9 @@ def land_csv(df: DataFrame, landing_root: str, columns: list[str] = RAW_COLUMNS,
     year, month = _period_parts(path_col)
     staged = df.select(
         *[F.col(c) for c in columns], F.col(path_col).alias("_object"), year.alias("_y"), month.alias("_m")
-    ).where(F.col("_y") != "")
+    )
+    if lost := staged.where(F.col("_object").isNull() | (F.col("_y") == "")).count():
+        raise ValueError(f"{lost} rows name no landing/YYYY/MM/ folder in {path_col}")
     # Range-partitioned so each task covers a contiguous slice of one or two
     # periods (few files per folder), and a very large object still splits
     # across tasks by time.
@@ -95,6 +97,7 @@ def land_files(df: DataFrame, landing_root: str, columns: list[str], path_col: s
         df.select(*[F.col(c) for c in columns], F.col(path_col).alias("_object"))
         .repartition("_object")
         .write.options(**CSV_OPTIONS)
+        .option("maxRecordsPerFile", 0)  # whatever the session says: an object is one file
         .partitionBy("_object")
         .csv(staging)
     )
@@ -105,6 +108,8 @@ def land_files(df: DataFrame, landing_root: str, columns: list[str], path_col: s
             continue
         obj = d.rsplit("/", 1)[1].split("=", 1)[1]
         obj = spark.sparkContext._jvm.java.net.URLDecoder.decode(obj, "UTF-8")
+        if len(files) > 1:
+            raise RuntimeError(f"{obj} was written as {len(files)} files")
         staged[obj] = files[0]
     return staged
 

@@ -1,6 +1,7 @@
 """Scalar rules of the enrichment, checked as DataFrame expressions."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,17 +19,15 @@ def one(spark, rows, schema, expr):
 
 
 DURATION_CASES = [
-    ("2024-01-15 08:30:00", "2024-01-15 08:45:00", 15.0),
-    ("2024-01-15 10:00:00", "2024-01-15 10:25:00", 25.0),
-    (None, "2024-01-15 08:45:00", None),
-    ("2024-01-15 08:30:00", None, None),
-    ("2024-01-15 08:45:00", "2024-01-15 08:30:00", None),
-    ("2024-01-15 08:30:00", "2024-01-15 08:30:05", None),
-    ("2024-01-15 08:30:00", "2024-01-16 09:30:00", None),
-    ("2024-01-15 08:30:00", "2024-01-15 08:30:00", None),
-    ("2024-01-15 08:30:00", "2024-01-15 08:30:06", 0.1),
-    ("2024-01-15 08:30:00", "2024-01-16 08:30:00", 1440.0),
-    ("2024-01-15 08:30:00", "2024-01-16 08:30:01", None),
+    ("2024-06-30 23:59:57", "2024-07-01 00:00:02", None),  # 5 s
+    ("2024-06-30 23:59:57", "2024-07-01 00:00:03", 0.1),  # 6 s, the least
+    ("2024-02-28 12:00:00", "2024-02-29 12:00:00", 1440.0),  # a day, the most
+    ("2024-02-28 12:00:00", "2024-02-29 12:00:01", None),
+    ("2024-09-02 17:11:20", "2024-09-02 17:19:00", 7.67),
+    ("2024-09-02 17:19:00", "2024-09-02 17:11:20", None),
+    ("2024-09-02 17:11:20", "2024-09-02 17:11:20", None),
+    ("2024-09-02 17:11:20", None, None),
+    (None, None, None),
 ]
 
 
@@ -39,9 +38,9 @@ def test_duration_from_timestamps(spark, pickup, dropoff, expected):
 
 
 def test_duration_from_text_goes_through_the_strict_parser(spark):
-    rows = [("2024-01-15 08:30:00", "2024-01-15 08:45:00"), ("invalid", "2024-01-15 08:45:00"), ("2024-1-15 8:30:00", "2024-01-15 08:45:00")]
+    rows = [("2024-11-03 21:04:00", "2024-11-03 21:16:30"), ("soon", "2024-11-03 21:16:30"), ("2024-11-3 21:4:0", "2024-11-03 21:16:30")]
     got = one(spark, rows, "p string, d string", fx.trip_duration_minutes(px.parse_timestamp("p"), px.parse_timestamp("d")))
-    assert got == [15.0, None, 15.0]
+    assert got == [12.5, None, 12.5]
 
 
 @pytest.mark.parametrize(
@@ -59,28 +58,16 @@ def test_season_null_and_junk(spark):
 
 
 def test_trip_id(spark):
-    rows = [
-        (ts("2024-01-15 08:30:00"), ts("2024-01-15 08:45:00")),
-        (ts("2024-01-15 08:30:00"), ts("2024-01-15 08:50:00")),
-        (None, ts("2024-01-15 08:50:00")),
-        (ts("2024-01-15 08:30:00"), None),
-    ]
-    got = one(spark, rows, "p timestamp_ntz, d timestamp_ntz", fx.trip_id("p", "d"))
-    assert got == ["trip_90128523", "trip_6ff8dc4b", None, None]
+    times = [("2024-05-19 06:07:08", "2024-05-19 06:20:00"), ("2024-05-19 06:07:08", "2024-05-19 06:20:01"), (None, "2024-05-19 06:20:00"), ("2024-05-19 06:07:08", None)]
+    got = one(spark, [(ts(p), ts(d)) for p, d in times], "p timestamp_ntz, d timestamp_ntz", fx.trip_id("p", "d"))
+    assert got == [f"trip_{hashlib.md5(f'{p}_{d}'.encode()).hexdigest()[:8]}" if p and d else None for p, d in times]
 
 
+NAN = float("nan")
 COORD_CASES = [
-    (40.7580, -73.9855, True),
-    (40.7829, -73.9654, True),
-    (40.7061, -73.9969, True),
-    (37.7749, -122.4194, False),
-    (51.5074, -0.1278, False),
-    (None, -73.9855, False),
-    (40.7580, None, False),
-    (40.4, -74.3, True),
-    (41.0, -73.7, True),
-    (float("nan"), -73.9855, False),
-    (40.7580, float("nan"), False),
+    *[(lat, lon, True) for lat in (40.4, 40.65, 41.0) for lon in (-74.3, -73.9, -73.7)],  # edges count
+    *[(lat, -73.9, False) for lat in (40.3999, 41.0001, 0.0, -40.65, NAN, None)],
+    *[(40.65, lon, False) for lon in (-74.3001, -73.6999, 0.0, 73.9, NAN, None)],
 ]
 
 
@@ -96,8 +83,7 @@ def test_coordinates_junk_text_is_false(spark):
 
 @pytest.mark.parametrize(
     "amount,expected",
-    [("12.50", True), ("0.0", True), ("100.00", True), ("25.75", True), ("-5.00", False), ("15000.00", False),
-     ("invalid", False), (None, False), ("10000", True), ("10000.01", False), ("NaN", False)],
+    [("0", True), ("-0.01", False), ("1e4", True), ("10000.01", False), ("7.3", True), ("NaN", False), ("3,50", False), (None, False)],
 )
 def test_amount_valid_on_text(spark, amount, expected):
     assert one(spark, [(amount,)], "a string", fx.amount_valid("a")) == [expected]
@@ -168,3 +154,7 @@ def test_period_of_path(spark):
     df = spark.createDataFrame([("landing/2024/03/a.csv",), ("s3://b/landing/2023/12/x.csv",), ("other/a.csv",)], "p string")
     got = [tuple(r) for r in df.select(*fx.period_of_path("p")).collect()]
     assert got == [(2024, 3), (2023, 12), (None, None)]
+
+
+def test_text_that_ends_in_a_carriage_return_is_no_value(spark):
+    assert one(spark, [("12.5\r",), ("12.5",)], "t string", px.parse_double("t")) == [None, 12.5]

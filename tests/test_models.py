@@ -1,6 +1,7 @@
 """Model jobs checked against brute force and held-out accuracy."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from meterflow.operators import models
 from meterflow.sources.tables import read_table
@@ -30,7 +31,9 @@ def test_fare_model_beats_a_constant_on_held_out_trips(spark, sf001):
     model, scored = models.fare_model(trips)
     train, _ = models.split_held_out(models.fare_training_rows(trips))
     median = train.approxQuantile("fare_amount", [0.5], 0.0)[0]
-    m = models.regression_metrics(scored, median).first()
+    # A keyed-in 99,999 is an error for any model, so errors are compared on trips that can be right.
+    plausible = scored.where(F.col("trip_distance").between(0, 200) & F.col("fare_amount").between(0, 10000))
+    m = models.regression_metrics(plausible, median).first()
     assert m["n"] > 100
     assert m["mae"] < 0.8 * m["baseline_mae"]
 
@@ -40,3 +43,11 @@ def test_held_out_split_is_disjoint_and_repeatable(spark, sf001):
     train, test = models.split_held_out(rows)
     assert train.count() + test.count() == rows.count()
     assert test.count() == models.split_held_out(rows)[1].count()
+
+
+def test_unusual_trips_are_scored_too(spark, sf001):
+    trips = read_table(spark, sf001, "trip_records")
+    _, scored = models.fare_model(trips)
+    _, held_out = models.split_held_out(models.fare_training_rows(trips))
+    assert scored.count() == held_out.count()
+    assert scored.where("trip_distance > 200 OR fare_amount < 0 OR fare_amount > 10000").count() > 0

@@ -102,10 +102,10 @@ def test_reordered_and_extra_columns_bind_by_name(spark):
     root = fresh() + "/landing"
     std = ",".join(RAW_COLUMNS)
     swapped = ["vendor_id"] + RAW_COLUMNS[:2] + ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"] + RAW_COLUMNS[6:]
-    write_text(f"{root}/2024/01/std.csv", [std, "2024-01-15 08:30:00,2024-01-15 08:45:00,-73.98,40.75,-73.97,40.76,1,2.1,12.5,2.5,15.0"])
-    write_text(f"{root}/2024/01/swapped.csv", [",".join(swapped), "2,2024-01-16 08:30:00,2024-01-16 08:45:00,40.70,-73.99,40.71,-73.96,2,3.0,20.0,1.0,21.0"])
+    write_text(f"{root}/2024/01/std.csv", [std, "2024-01-04 19:02:11,2024-01-04 19:31:40,-74.11,40.61,-73.82,40.88,1,19.4,61,0,68.3"])
+    write_text(f"{root}/2024/01/swapped.csv", [",".join(swapped), "2,2024-01-27 03:15:09,2024-01-27 03:21:00,40.52,-74.22,40.55,-74.19,2,1.7,9,4,13"])
     df = csv.read_period(spark, root, 2024, 1).orderBy("pickup_datetime").collect()
-    assert [(r["pickup_longitude"], r["pickup_latitude"]) for r in df] == [(-73.98, 40.75), (-73.99, 40.70)]
+    assert [(r["pickup_longitude"], r["pickup_latitude"]) for r in df] == [(-74.11, 40.61), (-74.22, 40.52)]
     assert [r["passenger_count"] for r in df] == [1, 2]
 
 
@@ -292,8 +292,24 @@ def test_gzipped_landing_files_are_read_by_header(spark):
     os.makedirs(f"{root}/2024/01")
     # A made-up gzipped landing file with latitude before longitude.
     header = RAW_COLUMNS[:2] + ["pickup_latitude", "pickup_longitude"] + RAW_COLUMNS[4:]
-    line = "2024-01-15 08:30:00,2024-01-15 08:45:00,40.75,-73.98,-73.97,40.76,1,2.1,12.5,2.5,15.0"
+    line = "2024-01-09 13:40:00,2024-01-09 13:58:30,40.83,-73.88,-73.79,40.64,3,14.2,48,7,55"
     with gzip.open(f"{root}/2024/01/a.csv.gz", "wt") as fh:
         fh.write(",".join(header) + "\n" + line + "\n")
     row = csv.read_period(spark, root, 2024, 1).first()
-    assert (row["pickup_latitude"], row["pickup_longitude"], row["total_amount"]) == (40.75, -73.98, 15.0)
+    assert (row["pickup_latitude"], row["pickup_longitude"], row["total_amount"]) == (40.83, -73.88, 55.0)
+
+
+def test_rows_without_a_period_folder_are_an_error(spark, sf0001):
+    rows = read_table(spark, sf0001, "trip_records").limit(3).withColumn("file_path", F.lit("elsewhere/a.csv"))
+    with pytest.raises(ValueError, match="3 rows"):
+        csv.land_csv(rows, fresh() + "/landing")
+
+
+def test_a_landing_object_stays_one_file(spark, sf0001):
+    rows = read_table(spark, sf0001, "trip_records")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    try:
+        staged = csv.land_files(rows, fresh() + "/landing", RAW_COLUMNS)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert csv.read_csv(spark, [*staged.values()]).count() == rows.count()
