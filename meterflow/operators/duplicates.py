@@ -97,7 +97,13 @@ def retried_file_copies(trips: DataFrame, landing_files: DataFrame, columns: lis
         "file_path", F.col("_orig.file_path").alias("original_path"), "rows"
     ).where(F.col("file_path") != F.col("original_path"))
 
-    counted = trips.groupBy("file_path", *columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Stored, so that the few candidates are joined by their real size before any row is grouped.
+    path = session.run_dir(trips.sparkSession, "file_pairs")
+    pairs.write.parquet(path)
+    pairs = trips.sparkSession.read.schema(pairs.schema).parquet(path)
+    involved = pairs.select("file_path").union(pairs.select("original_path")).distinct()
+
+    counted = trips.join(involved, "file_path", "left_semi").groupBy("file_path", *columns).agg(F.count(F.lit(1)).alias("_n"))
     copy_side = counted.join(pairs.select("file_path"), "file_path", "left_semi").withColumnRenamed("file_path", "_copy")
     orig_side = counted.join(
         pairs.select(F.col("original_path").alias("file_path"), F.col("file_path").alias("_copy")), "file_path"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow import session
 from meterflow.operators import revenue
-from meterflow.sources import catalog, fs
+from meterflow.sources import catalog
 from meterflow.schemas import DAILY_REVENUE_SCHEMA
 
 STAGING_VIEW = "stg_trips"
@@ -60,17 +60,15 @@ def read_mart_by_day(spark: SparkSession, path: str) -> DataFrame:
 def upsert_daily_revenue(spark: SparkSession, all_rows: DataFrame, new_rows: DataFrame, path: str) -> DataFrame:
     """Recompute the days touched by ``new_rows`` over ``all_rows`` and upsert them.
 
-    Touched days (NULL included) are found from the new rows alone; only those days
-    are re-aggregated, from all rows, and written with a dynamic partition
-    overwrite, so untouched day partitions are never rewritten. The touched-day set
-    is a semi-join; the planner broadcasts it only when its measured size allows.
+    Touched days (NULL included) are found from the new rows alone. All rows are first
+    reduced to one row a day, and only those meet the touched days, so no trip is
+    shuffled. A dynamic partition overwrite leaves all other days as they are.
     """
     session.prepare(spark)
     day = F.col("pickup_datetime").cast("date")
     touched = new_rows.select(day.alias("pickup_day")).distinct()
-    rows = all_rows.withColumn("_day", day)
-    affected = rows.join(touched, rows["_day"].eqNullSafe(touched["pickup_day"]), "left_semi").drop("_day")
-    refreshed = revenue.daily_revenue(revenue.staging_cast(affected, strict=True))
+    daily = revenue.daily_revenue(revenue.staging_cast(all_rows, strict=True))
+    refreshed = daily.join(touched, daily["pickup_day"].eqNullSafe(touched["pickup_day"]), "left_semi")
     write_mart_by_day(refreshed, path)
     return read_mart_by_day(spark, path)
 
@@ -82,10 +80,6 @@ def initial_daily_revenue(spark: SparkSession, rows: DataFrame, path: str) -> Da
     return read_mart_by_day(spark, path)
 
 
-def has_table(spark: SparkSession, path: str) -> bool:
-    return fs.exists(spark, path)
-
-
 # ---------------------------------------------------------------- jobs over the given tables
 
 DEFAULT_CUTOFF = "2024-10-01 00:00:00"
