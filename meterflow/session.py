@@ -71,6 +71,17 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     return max(floor, -(-size // target_bytes))
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Give a session setting another value for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None):
     """Temporarily use ``n`` shuffle partitions (no change when ``n`` is None).
@@ -82,10 +93,5 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
     if n is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(n)))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", str(int(n))):
         yield
-    finally:
-        spark.conf.set(key, before)
