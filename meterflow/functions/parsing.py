@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # yyyy-M-d H:m:s with 1- or 2-digit parts after the year.
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
@@ -39,6 +40,19 @@ def parse_count(text) -> Column:
     return F.when(finite, d.try_cast("int"))
 
 
+def parse_as(text, kind: T.DataType) -> Column:
+    """Field text as a value of a column's type; text that does not convert is NULL."""
+    if isinstance(kind, T.TimestampNTZType):
+        return parse_timestamp(text)
+    if isinstance(kind, T.IntegerType):
+        return parse_count(text)
+    if isinstance(kind, T.DoubleType):
+        return parse_double(text)
+    if isinstance(kind, T.StringType):
+        return _col(text)
+    raise ValueError(f"no parser for fields of type {kind.simpleString()}")
+
+
 def clean_header_line(line) -> Column:
     """Header line with a trailing carriage return and a leading byte-order mark removed."""
     return F.regexp_replace(F.regexp_replace(_col(line), "\r$", ""), "^\ufeff", "")

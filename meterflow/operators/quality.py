@@ -38,11 +38,6 @@ def nan_counts(df: DataFrame) -> DataFrame | None:
     return df.agg(*exprs)
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def corrupt_lines(parsed: DataFrame) -> DataFrame:
     """Lines the text-feed parse marks corrupt, with the line as stored and the reason."""
     return parsed.where(F.col("is_corrupt")).select(
@@ -100,26 +95,14 @@ def landing_quality_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-def row_count_audit(trips: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Rows read and rows enriched per landing period.
+def row_count_audit(trips: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows landed and rows stored per landing period.
 
-    ``trips`` are the landed rows and ``enriched`` the enrichment output, both with
-    ``file_path``. The enrichment keeps every row, so ``rows_in`` must equal
-    ``rows_out``; a difference means rows were lost between read and output.
+    ``trips`` are the landed rows with their ``file_path``; ``stored`` has the ``rows`` that
+    the monthly job stored for each ``year`` and ``month``. The job keeps every row, so a
+    difference means that rows were lost or doubled on the way.
     """
-
-    def per_period(df: DataFrame, name: str) -> DataFrame:
-        year, month = fx.period_of_path("file_path")
-        return df.select(year.alias("year"), month.alias("month")).groupBy("year", "month").agg(
-            F.count(F.lit(1)).alias(name)
-        )
-
-    rows_in = per_period(trips, "rows_in")
-    rows_out = per_period(enriched, "rows_out")
-    cond = rows_in["year"].eqNullSafe(rows_out["year"]) & rows_in["month"].eqNullSafe(rows_out["month"])
-    return rows_in.join(rows_out, cond, "full").select(
-        F.coalesce(rows_in["year"], rows_out["year"]).alias("year"),
-        F.coalesce(rows_in["month"], rows_out["month"]).alias("month"),
-        F.coalesce(F.col("rows_in"), F.lit(0)).alias("rows_in"),
-        F.coalesce(F.col("rows_out"), F.lit(0)).alias("rows_out"),
-    )
+    year, month = fx.period_of_path("file_path")
+    landed = trips.groupBy(year.alias("year"), month.alias("month")).agg(F.count(F.lit(1)).alias("rows_in"))
+    both = landed.join(stored.withColumnRenamed("rows", "rows_out"), ["year", "month"], "full")
+    return both.select("year", "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_in", "rows_out")])

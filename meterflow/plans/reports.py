@@ -216,19 +216,6 @@ NAN_COUNTS_SQL = "SELECT " + ", ".join(
 ) + " FROM trip_records"
 
 
-def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows read and rows enriched per landing period; the two must agree."""
-    trips = trip_records(spark, data_dir)
-    return quality.row_count_audit(trips, enrich_trips(trips, keep=["file_path"]))
-
-
-ROW_COUNT_AUDIT_SQL = f"""
-SELECT {_PERIOD_YEAR_SQL} AS year, {_PERIOD_MONTH_SQL} AS month, count(*)::BIGINT AS rows_in,
-       count(*)::BIGINT AS rows_out
-FROM trip_records GROUP BY 1, 2
-"""
-
-
 def landing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows, missing times, NaN cells and rows failing each check."""
     return quality.landing_quality_profile(trip_records(spark, data_dir))

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import session
 from meterflow.operators import quality
 from meterflow.operators.enrich import enrich_trips
-from meterflow.plans.trip_etl import in_period, side_path
+from meterflow.plans.trip_etl import in_period, parsed_once, side_path, write_trips
 from meterflow.schemas import ENRICHED_SCHEMA, RAW_COLUMNS
 from meterflow.sources import fs, textfeed
 from meterflow.sources.tables import read_table
@@ -60,7 +59,7 @@ def run_text_feed_etl(spark: SparkSession, lines: DataFrame, year: int, month: i
 
     Files whose header lacks a required name are reported (with the names) and
     skipped; blank lines are skipped; corrupt lines stay, flagged ``is_corrupt``.
-    The period is parsed once into a staging table in the output folder, which
+    The period is parsed once into a staging table, which
     then feeds three writes: in-period rows replace their dates in
     ``output_root``, NULL and out-of-period pickups go to the period's side
     folder, and the corrupt lines themselves, as stored, go to
@@ -74,32 +73,14 @@ def run_text_feed_etl(spark: SparkSession, lines: DataFrame, year: int, month: i
     for r in rejected:
         log.error("rejected %s: missing required columns %s", r["file_path"], list(r["missing_columns"]))
 
-    staging = f"{root}/_parsing-{uuid.uuid4().hex[:12]}"
-    parsed_rows = Observation(f"parsed-{year}-{month}")
-    (
-        textfeed.parse_lines(lines)
-        .observe(parsed_rows, F.count_if("is_corrupt").alias("corrupt"), F.count(F.lit(1)).alias("rows"))
-        .write.parquet(staging)
-    )
-    parsed = spark.read.parquet(staging).withColumn("_in", in_period(year, month))
-
     corrupt_path = f"{root}/_corrupt_lines/{tag}"
-    quality.corrupt_lines(parsed).write.mode("overwrite").parquet(corrupt_path)
     side = side_path(output_root, year, month)
-    enrich_trips(parsed.where(~F.col("_in")), keep=["is_corrupt"]).write.mode("overwrite").parquet(side)
-    keys = ["year", "month", "date", "pickup_time_utc"]
-    main = enrich_trips(parsed.where(F.col("_in")), keep=["is_corrupt"])
-    n = session.partitions_for(main)
-    (
-        main.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", "date")
-        .parquet(output_root)
-    )
-    fs.remove_own(spark, staging)
-    m = parsed_rows.get
+    with parsed_once(spark, textfeed.parse_lines(lines), "text-feed") as parsed:
+        m = parsed.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_corrupt").alias("corrupt")).first()
+        quality.corrupt_lines(parsed).write.mode("overwrite").parquet(corrupt_path)
+        inside = in_period(year, month)
+        enrich_trips(parsed.where(~inside), keep=["is_corrupt"]).write.mode("overwrite").parquet(side)
+        write_trips(parsed.where(inside), output_root, "dynamic", keep=["is_corrupt"])
     log.warning("text feed %04d-%02d: %d lines parsed, %d corrupt", year, month, m["rows"], m["corrupt"])
     return {
         "rejected": {r["file_path"]: list(r["missing_columns"]) for r in rejected},

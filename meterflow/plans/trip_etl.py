@@ -2,53 +2,54 @@
 
 Plan shape (one parse of the period's CSV):
 
-* read job: parse the CSV (bound by header name) into a staging Parquet table in
-  the output folder, observing input metrics (rows, NULLs per column, NaNs per
-  numeric column) on the way;
-* side job: from the staging table, write rows whose pickup is NULL or outside
-  the period to the period's side folder;
-* main job: from the staging table, enrich the in-period rows, range-partition
-  on (year, month, date, pickup) so a very busy date is split over several
-  tasks, sort within partitions, and overwrite only the dates written.
-
-Metrics are collected with ``DataFrame.observe`` on jobs without range sampling
-(which would re-run its input), so they cost no extra pass. The staging table is
-removed at the end of the run that made it.
+* the CSV, bound by header name, is parsed into a staging table, which all later steps read
+  and which the run removes when it ends or fails;
+* one aggregate over it gives the input metrics and the dates to write;
+* rows whose pickup is NULL or outside the period go to the period's side folder;
+* the others are range-partitioned as raw rows, by pickup and then by their values, so that a
+  very busy date is split over several tasks; then they are enriched, sorted and written,
+  replacing only their dates.
+
+What was written is counted again from the files, and a run that lost rows fails.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import session
 from meterflow.functions import trips as fx
 from meterflow.operators.enrich import enrich_trips
-from meterflow.schemas import ENRICHED_COLUMNS, RAW_COLUMNS
+from meterflow.schemas import ENRICHED_SCHEMA, RAW_COLUMNS
 from meterflow.sources import csv, fs, parquet
 
 log = logging.getLogger(__name__)
 
 SIDE_FOLDER = "_out_of_period"
+CORRUPT_SHOWN = 20
 
 
 @dataclass
 class EtlReport:
-    """What one run read and wrote."""
+    """What one run read and wrote; ``dates`` is None if it replaced the whole output."""
 
     period: str
     rows_in: int = 0
+    rows_corrupt: int = 0
     null_counts: dict = field(default_factory=dict)
     nan_counts: dict = field(default_factory=dict)
     rows_written: int = 0
     rows_side: int = 0
     output_root: str = ""
     side_path: str = ""
+    dates: list[str] | None = None
 
     def to_dataframe(self, spark: SparkSession) -> DataFrame:
         """The report as one row: period, row counts, then ``null_<column>`` and ``<column>_nan``."""
@@ -86,12 +87,24 @@ def in_period(year: int, month: int, pickup: str = "pickup_datetime"):
     return F.coalesce((p >= start) & (p < end), F.lit(False))
 
 
-def enrich_period(raw: DataFrame, year: int, month: int, local_tz: str = fx.LOCAL_TIME_ZONE):
-    """(in-period enriched rows, out-of-period enriched rows) of one landing period."""
-    flagged = raw.withColumn("_in_period", in_period(year, month))
-    main = enrich_trips(flagged.where(F.col("_in_period")), local_tz)
-    side = enrich_trips(flagged.where(~F.col("_in_period")), local_tz)
-    return main, side
+@contextmanager
+def parsed_once(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``rows`` stored for the length of a run, so that several steps read them without parsing again."""
+    staging = session.run_dir(spark, label)
+    try:
+        rows.write.parquet(staging)
+        yield spark.read.schema(rows.schema).parquet(staging)
+    finally:
+        fs.remove_own(spark, staging)
+
+
+def write_trips(
+    raw: DataFrame, output_root: str, overwrite: str, local_tz: str = fx.LOCAL_TIME_ZONE, keep: list[str] | None = None
+) -> None:
+    """Enrich raw rows into the partitioned table; only the raw columns are shuffled."""
+    rows = raw.select(*RAW_COLUMNS, *(keep or []))
+    spread = rows.repartitionByRange(session.partitions_for(rows), "pickup_datetime", F.xxhash64(*rows.columns))
+    parquet.write_ranges(enrich_trips(spread, local_tz, keep), output_root, overwrite)
 
 
 def run_trip_etl(
@@ -120,98 +133,78 @@ def run_trip_etl(
         raise ValueError("the landing period (year, month) is required")
     if overwrite not in parquet.OVERWRITE_MODES:
         raise ValueError(f"overwrite must be one of {parquet.OVERWRITE_MODES}")
-    if overwrite == "static":
-        return _run_static(spark, landing_root, output_root, year, month, local_tz)
     session.prepare(spark)
-    period = f"{int(year):04d}-{int(month):02d}"
-    raw = csv.read_period(spark, landing_root, year, month)
-    report = EtlReport(period=period, output_root=output_root, side_path=side_path(output_root, year, month, side_root))
-
-    # Parse the CSV once into a staging table next to the output; both writes
-    # read it, and a lost executor later never sends the job back to the CSV.
-    staging = f"{output_root.rstrip('/')}/_reading-{uuid.uuid4().hex[:12]}"
-    seen = Observation(f"input-{period}")
-    raw.drop("source_file").observe(seen, *input_metrics(raw)).write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    main, side = enrich_period(staged, year, month, local_tz)
-    side_rows = Observation(f"side-{period}")
-    side.observe(side_rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(report.side_path)
-
-    written = Observation(f"written-{period}")
-    n = session.partitions_for(staged)
-    keys = ["year", "month", "date", "pickup_time_utc"]
-    laid_out = main.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid_out = laid_out.observe(written, F.count(F.lit(1)).alias("rows"))
-    (
-        laid_out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", "date")
-        .parquet(output_root)
+    report = EtlReport(
+        period=f"{int(year):04d}-{int(month):02d}",
+        output_root=output_root,
+        side_path=side_path(output_root, year, month, side_root),
     )
+    with parsed_once(spark, csv.read_period(spark, landing_root, year, month), "trip-etl") as rows:
+        _describe_input(rows, year, month, report)
+        if overwrite == "static":
+            report.dates = None
+            write_trips(rows, output_root, overwrite, local_tz)
+        else:
+            inside = in_period(year, month)
+            enrich_trips(rows.where(~inside), local_tz).write.mode("overwrite").parquet(report.side_path)
+            write_trips(rows.where(inside), output_root, overwrite, local_tz)
+            if report.dates:
+                parquet.empty_other_keys(spark, output_root, int(year), int(month), report.dates)
+    _count_output(spark, report)
+    return report
+
 
-    fs.remove_own(spark, staging)
-    m = seen.get
-    report.rows_in = int(m["rows"])
-    report.null_counts = {c: int(m[f"null:{c}"]) for c in RAW_COLUMNS}
-    report.nan_counts = {k.split(":", 1)[1] + "_nan": int(v) for k, v in m.items() if k.startswith("nan:")}
-    report.rows_side = int(side_rows.get["rows"])
-    report.rows_written = int(written.get["rows"])
-    log.info("period %s: %d rows read, %d written, %d to side folder", period, report.rows_in, report.rows_written, report.rows_side)
-    log.info("NULL counts: %s", report.null_counts)
-    log.info("NaN counts: %s", report.nan_counts)
+def _describe_input(rows: DataFrame, year: int, month: int, report: EtlReport) -> None:
+    """Fill in what the run read, and log the first corrupt lines."""
+    dates = F.collect_set(F.when(in_period(year, month), F.date_format("pickup_datetime", fx.DATE_FORMAT)))
+    m = rows.agg(*input_metrics(rows), F.count(csv.CORRUPT_COLUMN).alias("corrupt"), dates.alias("dates")).first().asDict()
+    report.rows_in, report.rows_corrupt, report.dates = m["rows"], m["corrupt"], sorted(m["dates"])
+    report.null_counts = {c: m[f"null:{c}"] for c in RAW_COLUMNS}
+    report.nan_counts = {f"{k.removeprefix('nan:')}_nan": n for k, n in m.items() if k.startswith("nan:")}
+    log.info("period %s: %d rows, NULLs %s, NaNs %s", report.period, report.rows_in, report.null_counts, report.nan_counts)
+    if report.rows_corrupt:
+        corrupt = rows.where(F.col(csv.CORRUPT_COLUMN).isNotNull()).select("source_file", csv.CORRUPT_COLUMN)
+        log.warning("period %s: %d corrupt lines, such as %s", report.period, report.rows_corrupt,
+                    [tuple(r) for r in corrupt.take(CORRUPT_SHOWN)])
+
+
+def _count_output(spark: SparkSession, report: EtlReport) -> None:
+    """Fill in what the run wrote, as counted in its files; fail if that is not what it read."""
+    report.rows_written = _written(spark, report).count()
+    if report.dates is not None:
+        report.rows_side = parquet.read_processed(spark, report.side_path).count()
+    log.info("period %s: %d rows written, %d to the side folder", report.period, report.rows_written, report.rows_side)
     if report.rows_in != report.rows_written + report.rows_side:
-        # Observed metrics are accumulators: a stage re-run after a lost executor
-        # can count rows twice. The written side is recounted exactly from the
-        # Parquet footers before anything is reported as lost.
-        written = read_run_output(spark, report).count()
-        log.error(
-            "period %s: %d rows observed in, %d observed out, %d rows in the written files",
-            period, report.rows_in, report.rows_written + report.rows_side, written,
+        raise RuntimeError(
+            f"period {report.period}: {report.rows_in} rows read, but {report.rows_written} are in the table "
+            f"and {report.rows_side} in the side folder"
         )
-    return report
 
 
-# Enriched columns that keep each raw column's NULLs and NaNs (rounding keeps both).
-RAW_TO_ENRICHED = {
-    "pickup_datetime": "pickup_time_utc",
-    "dropoff_datetime": "dropoff_time_utc",
-    "trip_distance": "trip_distance_miles",
-}
-
-
-def _run_static(spark: SparkSession, landing_root: str, output_root: str, year: int, month: int, local_tz: str) -> EtlReport:
-    session.prepare(spark)
-    period = f"{int(year):04d}-{int(month):02d}"
-    enriched = enrich_trips(csv.read_period(spark, landing_root, year, month), local_tz)
-    as_raw = enriched.select(*[F.col(RAW_TO_ENRICHED.get(c, c)).alias(c) for c in RAW_COLUMNS])
-    seen = Observation(f"written-static-{period}")
-    renamed = {c: F.col(RAW_TO_ENRICHED.get(c, c)) for c in RAW_COLUMNS}
-    exprs = [F.count(F.lit(1)).alias("rows")]
-    exprs += [F.count_if(renamed[c].isNull()).alias(f"null:{c}") for c in RAW_COLUMNS]
-    exprs += [
-        F.count_if(F.isnan(renamed[c])).alias(f"nan:{c}")
-        for c in RAW_COLUMNS
-        if isinstance(as_raw.schema[c].dataType, (T.DoubleType, T.FloatType))
-    ]
-    parquet.write_partitioned(enriched, output_root, overwrite="static", observation=(seen, exprs))
-    m = seen.get
-    return EtlReport(
-        period=period,
-        rows_in=int(m["rows"]),
-        null_counts={c: int(m[f"null:{c}"]) for c in RAW_COLUMNS},
-        nan_counts={k.split(":", 1)[1] + "_nan": int(v) for k, v in m.items() if k.startswith("nan:")},
-        rows_written=int(m["rows"]),
-        output_root=output_root,
-        side_path=side_path(output_root, year, month),
-    )
+def _written(spark: SparkSession, report: EtlReport) -> DataFrame:
+    if report.dates == []:  # nothing was written, and there may be no table yet
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    table = parquet.read_processed(spark, report.output_root)
+    return table if report.dates is None else table.where(F.col("date").isin(report.dates))
 
 
 def read_run_output(spark: SparkSession, report: EtlReport) -> DataFrame:
     """The rows one run wrote: its dates in the processed table plus its side folder."""
-    y, m = (int(x) for x in report.period.split("-"))
-    main = parquet.read_processed(spark, report.output_root).where((F.col("year") == y) & (F.col("month") == m))
-    side = parquet.read_processed(spark, report.side_path) if fs.exists(spark, report.side_path) else None
-    return main if side is None else main.unionByName(side)
+    main = _written(spark, report)
+    return main if report.dates is None else main.unionByName(parquet.read_processed(spark, report.side_path))
+
+
+def stored_rows_by_period(spark: SparkSession, output_root: str) -> DataFrame:
+    """``year``, ``month`` and ``rows`` that the monthly runs stored for each landing period.
+
+    Rows of the table belong to the period of their pickup, rows in a side folder to the
+    period that the folder names.
+    """
+    table = parquet.read_processed(spark, output_root).select("year", "month")
+    side = spark.read.schema("trip_id string, period string").parquet(f"{output_root.rstrip('/')}/{SIDE_FOLDER}")
+    period = F.split("period", "-")
+    aside = side.select(period[0].cast("int").alias("year"), period[1].cast("int").alias("month"))
+    return table.unionByName(aside).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def run_backfill(
@@ -227,10 +220,7 @@ def run_backfill(
     of earlier runs. Returns the table as written.
     """
     session.prepare(spark)
-    files = fs.list_files(spark, landing_root)
-    raw = csv.read_by_header(spark, files)
-    parquet.write_partitioned(enrich_trips(raw, local_tz), output_root, overwrite="static")
+    landed = csv.read_by_header(spark, fs.list_files(spark, landing_root)).select(*RAW_COLUMNS)
+    with parsed_once(spark, landed, "backfill") as rows:
+        write_trips(rows, output_root, "static", local_tz)
     return parquet.read_processed(spark, output_root)
-
-
-__all__ = ["run_trip_etl", "run_backfill", "read_run_output", "EtlReport", "ENRICHED_COLUMNS"]

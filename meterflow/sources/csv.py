@@ -1,23 +1,26 @@
 """Landing-zone CSV: write rows into ``landing/YYYY/MM`` folders and read them back.
 
-Readers bind fields to columns by the header name of each file, not by position:
-files are grouped by header and each group is read with a schema in its own
-header order, so files with reordered or extra columns load correctly.
+Fields are bound to columns by the header name of each file, not by position, and are
+read as text and then typed by the same parsers as the text feed. So files with reordered,
+quoted or extra columns load correctly, ``1.0`` is a passenger count, and a value that does
+not convert is NULL with its line kept for review.
 """
 
 from __future__ import annotations
 
-import re
+import csv as text_csv
 import uuid
-from collections import OrderedDict
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import session
+from meterflow.functions import parsing as px
 from meterflow.functions.trips import TIME_FORMAT
-from meterflow.schemas import EXTRA_TYPES, RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES
+from meterflow.schemas import RAW_COLUMNS, RAW_SCHEMA
 from meterflow.sources import fs
 
 CSV_OPTIONS = {
@@ -29,7 +32,7 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-_PERIOD = re.compile(r"(?:^|/)landing/([0-9]{4})/([0-9]{2})(?:/|$)")
+CORRUPT_COLUMN = "corrupt_line"
 
 
 def period_path(landing_root: str, year: int, month: int) -> str:
@@ -60,25 +63,27 @@ def land_csv(df: DataFrame, landing_root: str, columns: list[str] = RAW_COLUMNS,
     )
     if lost := staged.where(F.col("_object").isNull() | (F.col("_y") == "")).count():
         raise ValueError(f"{lost} rows name no landing/YYYY/MM/ folder in {path_col}")
-    # Range-partitioned so each task covers a contiguous slice of one or two
-    # periods (few files per folder), and a very large object still splits
-    # across tasks by time.
+    # Range-partitioned so each task covers a contiguous slice of one or two periods (few
+    # files per folder); a very large object splits across tasks by time, and rows of equal
+    # time by their values.
     order = ["_y", "_m", "_object"] + [c for c in ("pickup_datetime",) if c in columns]
-    staged = staged.repartitionByRange(session.partitions_for(df), *order).drop("_object")
+    staged = staged.repartitionByRange(session.partitions_for(df), *order, F.xxhash64(*columns)).drop("_object")
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-    staged.write.options(**CSV_OPTIONS).partitionBy("_y", "_m").csv(staging)
     written, moves = [], []
-    for ydir in fs.list_dirs(spark, staging):
-        y = ydir.rsplit("=", 1)[1]
-        for mdir in fs.list_dirs(spark, ydir):
-            m = mdir.rsplit("=", 1)[1]
-            target = period_path(root, int(y), int(m))
-            for f in fs.list_files(spark, mdir, recursive=False):
-                name = f.rsplit("/", 1)[1]
-                moves.append((f, f"{target}/{uuid.uuid4().hex[:8]}-{name}"))
-            written.append(target)
-    fs.move_all(spark, moves)
-    fs.remove_own(spark, staging)
+    try:
+        staged.write.options(**CSV_OPTIONS).partitionBy("_y", "_m").csv(staging)
+        for ydir in fs.list_dirs(spark, staging):
+            y = ydir.rsplit("=", 1)[1]
+            for mdir in fs.list_dirs(spark, ydir):
+                m = mdir.rsplit("=", 1)[1]
+                target = period_path(root, int(y), int(m))
+                for f in fs.list_files(spark, mdir, recursive=False):
+                    name = f.rsplit("/", 1)[1]
+                    moves.append((f, f"{target}/{uuid.uuid4().hex[:8]}-{name}"))
+                written.append(target)
+        fs.move_all(spark, moves)
+    finally:
+        fs.remove_own(spark, staging)
     return sorted(set(written))
 
 
@@ -124,33 +129,18 @@ def publish(spark: SparkSession, staged_file: str, landing_root: str, landing_pa
     return target
 
 
-def read_csv(spark: SparkSession, paths, schema: T.StructType = RAW_SCHEMA, recursive: bool = False) -> DataFrame:
-    """Read header CSV with an explicit schema, bound by position."""
-    session.prepare(spark)
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.csv(paths)
-
-
 def read_landed(spark: SparkSession, landing_root: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Read every landed CSV under the root, adding ``period`` = ``YYYY/MM`` of its folder."""
-    df = read_csv(spark, landing_root, schema, recursive=True)
-    path = F.col("_metadata.file_path")
+    df = read_by_header(spark, fs.list_files(spark, landing_root), schema)
     pattern = r"/([0-9]{4})/([0-9]{2})/[^/]+$"
-    period = F.concat_ws("/", F.regexp_extract(path, pattern, 1), F.regexp_extract(path, pattern, 2))
+    period = F.concat_ws("/", *[F.regexp_extract("source_file", pattern, i) for i in (1, 2)])
     return df.select(*schema.fieldNames(), period.alias("period"))
 
 
-def clean_header(line: str | None) -> list[str]:
-    """Header names of a CSV first line: a leading byte-order mark and a trailing CR dropped."""
-    if line is None:
-        return []
-    if line.startswith("\ufeff"):
-        line = line[1:]
-    if line.endswith("\r"):
-        line = line[:-1]
-    return line.split(",")
+def clean_header(line: str | None, delimiter: str = ",") -> list[str]:
+    """Header names of a CSV first line: unquoted, a leading byte-order mark and a trailing CR dropped."""
+    line = (line or "").removeprefix("\ufeff").removesuffix("\r")
+    return next(text_csv.reader([line], delimiter=delimiter), []) if line else []
 
 
 def missing_columns(header: list[str], required: list[str] = RAW_COLUMNS) -> list[str]:
@@ -167,38 +157,48 @@ def check_required(header: list[str], required: list[str] = RAW_COLUMNS, where:
         raise ValueError(f"Missing required columns: {missing}{suffix}")
 
 
-def read_by_header(spark: SparkSession, paths: list[str], required: list[str] = RAW_COLUMNS, keep_extras: bool = False) -> DataFrame:
+def field_text(field: str) -> Column:
+    """The text of a CSV field without outer blanks; NULL where nothing is left."""
+    return F.nullif(F.trim(field), F.lit(""))
+
+
+def read_by_header(spark: SparkSession, paths: list[str], schema: T.StructType = RAW_SCHEMA, delimiter: str = ",") -> DataFrame:
     """Read header CSV files, binding every field to a column by its header name.
 
-    The header of each file is read once; files sharing a header are read together
-    with a schema in that header's order (required names typed, others as text),
-    then all groups are combined by name. A file missing a required name fails the
-    read with the missing names in standard order.
+    The header of each file is read once; files sharing a header are read together, and all
+    groups are combined by name. A file missing a name of ``schema`` fails the read with the
+    missing names in their order. Other columns of the files are left out.
+
+    Every line gives a row. ``corrupt_line`` holds the text of a line with too few or too many
+    fields, or with a field that does not convert (which is NULL), and is NULL for all other
+    lines; ``source_file`` is the file.
     """
     session.prepare(spark)
-    groups: "OrderedDict[tuple, list[str]]" = OrderedDict()
+    names = schema.fieldNames()
+    groups: dict[tuple, list[str]] = {}
     for p, line in zip(paths, fs.first_lines(spark, paths)):
-        header = clean_header(line)
-        check_required(header, required, where=p)
+        header = clean_header(line, delimiter)
+        check_required(header, names, where=p)
         groups.setdefault(tuple(header), []).append(p)
     if not groups:
         raise ValueError("no landing files to read")
     frames = []
     for header, files in groups.items():
-        fields, seen = [], set()
-        for i, name in enumerate(header):
-            col_name = name if name not in seen else f"_dup{i}"
-            seen.add(name)
-            dtype = RAW_TYPES.get(name) or (EXTRA_TYPES.get(name) if keep_extras else None) or T.StringType()
-            fields.append(T.StructField(col_name, dtype, True))
-        df = spark.read.schema(T.StructType(fields)).options(**CSV_OPTIONS).csv(files)
-        cols = list(required) + (list(EXTRA_TYPES) if keep_extras else [])
-        frames.append(
-            df.select(
-                *[F.col(c) if c in header else F.lit(None).cast(EXTRA_TYPES[c]).alias(c) for c in cols],
-                F.col("_metadata.file_path").alias("source_file"),
-            )
+        fields = [f"field_{i}" for i in range(len(header))]  # the header's own names may repeat
+        rows = (
+            spark.read.schema(", ".join(f"{f} string" for f in [*fields, "malformed"]))
+            .options(**CSV_OPTIONS, sep=delimiter, columnNameOfCorruptRecord="malformed", columnPruning="false")
+            .csv(files)
+        )
+        # Separate projections, so that each field is trimmed and typed once.
+        text = rows.select(
+            "*", F.col("_metadata.file_path").alias("source_file"),
+            *[field_text(fields[header.index(c)]).alias(f"text_{c}") for c in names],
         )
+        typed = text.select("*", *[px.parse_as(f"text_{f.name}", f.dataType).alias(f.name) for f in schema.fields])
+        unread = [F.col(f"text_{c}").isNotNull() & F.col(c).isNull() for c in names]
+        line = F.when(reduce(or_, unread), F.array_join(F.array(*fields), delimiter, ""))
+        frames.append(typed.select(*names, F.coalesce("malformed", line).alias(CORRUPT_COLUMN), "source_file"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -239,38 +239,10 @@ def create_csv_view(
 ) -> None:
     """Define a SQL view over every CSV file under ``root``, typed by ``schema``.
 
-    The view reads files in place. Spark caches the file list, so call
-    ``refresh_view`` after new files land. The delimiter is stated, not sniffed.
+    The view reads files in place, bound by header name. It covers the files there are when
+    it is defined: define it again after new files land. The delimiter is stated, not sniffed.
     """
-    session.prepare(spark)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    opts = dict(CSV_OPTIONS, path=root, recursiveFileLookup="true", sep=delimiter)
-    opt_sql = ", ".join(f"`{k}` '{v}'" for k, v in opts.items())
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` ({cols}) USING csv OPTIONS ({opt_sql})")
-
-
-def refresh_view(spark: SparkSession, view: str) -> None:
-    """Make a CSV view see files landed after it was defined."""
-    spark.sql(f"REFRESH TABLE `{view}`")
-
-
-CORRUPT_COLUMN = "_corrupt_record"
-
-
-def read_csv_flag_corrupt(spark: SparkSession, paths, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    """Read header CSV with an explicit schema plus ``_corrupt_record``.
-
-    A line with a value that does not convert, too few or too many fields keeps
-    its parsed values and carries its raw text in ``_corrupt_record``; clean lines
-    have NULL there. Which lines count as corrupt depends on the columns read, so
-    the full-width rows are returned and callers filter afterwards.
-    """
-    session.prepare(spark)
-    full = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
-    return (
-        spark.read.schema(full)
-        .options(**CSV_OPTIONS)
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("columnPruning", "false")
-        .csv(paths)
-    )
+    files = f"{view}_files"
+    read_by_header(spark, fs.list_files(spark, root), schema, delimiter).createOrReplaceTempView(files)
+    columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT {columns} FROM `{files}`")

@@ -9,48 +9,47 @@ from meterflow import session
 from meterflow.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, PARTITION_COLUMNS
 
 OVERWRITE_MODES = ("dynamic", "static")
+NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_partitioned(
-    df: DataFrame,
-    root: str,
-    overwrite: str = "dynamic",
-    sort_col: str = "pickup_time_utc",
-    partition_cols: list[str] = PARTITION_COLUMNS,
-    num_partitions: int | None = None,
-    observation=None,
-) -> None:
-    """Write ``df`` under ``year=/month=/date=`` folders, rows sorted by time in each date.
+def write_partitioned(df: DataFrame, root: str, overwrite: str = "dynamic", num_partitions: int | None = None) -> None:
+    """Write enriched rows under ``year=/month=/date=`` folders, sorted by pickup in each date.
 
     ``overwrite='dynamic'`` replaces only the dates present in ``df`` and keeps every
     other partition; ``'static'`` replaces the whole root. Rows are range-partitioned
-    on the partition keys plus the sort column, so one very large date is spread
-    over several tasks, and each written file is sorted with disjoint time ranges.
-    The task count follows the input size (``session.partitions_for``).
-    ``observation`` is an ``(Observation, [metric columns])`` pair collected on the
-    rows as they are written.
+    on pickup time and then on their values, so one very large date, or very many rows
+    without a pickup, are spread over several tasks. The task count follows the input size
+    (``session.partitions_for``).
     """
+    n = num_partitions or session.partitions_for(df)
+    write_ranges(df.repartitionByRange(n, "pickup_time_utc", F.xxhash64(*df.columns)), root, overwrite)
+
+
+def write_ranges(df: DataFrame, root: str, overwrite: str) -> None:
+    """Write rows whose partitions are already ranges of pickup time; see ``write_partitioned``."""
     if overwrite not in OVERWRITE_MODES:
         raise ValueError(f"overwrite must be one of {OVERWRITE_MODES}")
-    keys = [*partition_cols, sort_col]
-    n = num_partitions or session.partitions_for(df)
-    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    if observation is not None:
-        # Observed after the range exchange: range sampling re-runs its input,
-        # so metrics taken before it would count rows twice.
-        obs, exprs = observation
-        laid_out = laid_out.observe(obs, *exprs)
     (
-        laid_out.write.mode("overwrite")
+        df.sortWithinPartitions(*PARTITION_COLUMNS, "pickup_time_utc")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
-        .partitionBy(*partition_cols)
+        .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )
 
 
-def append_partitioned(df: DataFrame, root: str, partition_cols: list[str] = PARTITION_COLUMNS) -> None:
-    """Append rows to a partitioned Parquet folder."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(root)
+def empty_other_keys(spark: SparkSession, root: str, year: int, month: int, dates: list[str]) -> None:
+    """Empty the partitions of ``dates`` that lie under another year or month key.
+
+    A dirty row can carry a date without its year or month. Its partition is a different
+    folder, which an overwrite of ``year=/month=/date=`` leaves as it is.
+    """
+    old = read_processed(spark, root).where(F.col("date").isin(dates))
+    own = F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
+    nothing = spark.createDataFrame([], old.drop(*PARTITION_COLUMNS).schema)
+    for keys in old.where(~own).select(*PARTITION_COLUMNS).distinct().collect():
+        folder = "/".join(f"{c}={NULL_KEY if keys[c] is None else keys[c]}" for c in PARTITION_COLUMNS)
+        nothing.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
 
 
 def read_processed(spark: SparkSession, root: str) -> DataFrame:

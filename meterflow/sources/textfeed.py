@@ -1,8 +1,8 @@
 """The raw CSV text feed: one row per physical line, parsed by each file's own header.
 
-Headers are one row per file, so they are split once and joined back to the data
-lines on ``file_path``; adaptive execution broadcasts them when small and falls
-back to a sort-merge join otherwise. Field binding, typing and corruption checks
+Headers are one row per file, so they are split and stored first, then joined back to the
+data lines on ``file_path``. Their stored size is known when the join is planned: Spark
+broadcasts them when they are small, so the lines stay where they are, and merges otherwise. Field binding, typing and corruption checks
 are column expressions, so the parse runs as one code-generated stage.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow import session
 from meterflow.functions import parsing as px
 from meterflow.schemas import RAW_COLUMNS, RAW_TYPES
 
@@ -60,6 +61,13 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     return h.select("file_path", missing.alias("missing_columns")).where(F.size("missing_columns") > 0)
 
 
+def _stored(names: DataFrame) -> DataFrame:
+    spark = names.sparkSession
+    path = session.run_dir(spark, "headers")
+    names.write.parquet(path)
+    return spark.read.schema(names.schema).parquet(path)
+
+
 def _field_text(lines: DataFrame) -> DataFrame:
     """Per data line of a complete-header file: each raw column's field text (trimmed,
     empty as NULL) and the line's field count next to its header's.
@@ -68,8 +76,7 @@ def _field_text(lines: DataFrame) -> DataFrame:
     field are computed once per row (the optimizer keeps projections apart when a
     costly value is used several times), which keeps generated code small.
     """
-    h = headers(lines)
-    complete = h.where(F.least(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]) > 0)
+    complete = _stored(headers(lines).drop("header").where(F.least(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]) > 0))
     body = lines.where(F.col("line_no") > 1).select(
         "file_path", "line_no", "line", px.clean_data_line(F.col("line")).alias("clean")
     )
@@ -100,15 +107,6 @@ def raw_fields(lines: DataFrame) -> DataFrame:
     return _field_text(lines).select("file_path", "line_no", *RAW_COLUMNS)
 
 
-def _typed(c: str):
-    t = RAW_TYPES[c].simpleString()
-    if t == "timestamp_ntz":
-        return px.parse_timestamp(c)
-    if t == "int":
-        return px.parse_count(c)
-    return px.parse_double(c)
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed raw trip rows from the text feed, with ``is_corrupt`` and the original line.
 
@@ -123,7 +121,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line",
         "field_mismatch",
         *RAW_COLUMNS,
-        *[_typed(c).alias(f"_v_{c}") for c in RAW_COLUMNS],
+        *[px.parse_as(c, RAW_TYPES[c]).alias(f"_v_{c}") for c in RAW_COLUMNS],
     )
     flagged = typed.select(
         "file_path",

@@ -178,7 +178,7 @@ def test_csv_view_sees_new_files_after_refresh(spark, odd_trips):
     csv.create_csv_view(spark, "landed_view_test", root, RAW_SCHEMA)
     before = spark.sql("SELECT count(*) FROM landed_view_test").first()[0]
     csv.land_csv(period(odd_trips, 2024, 2), root)
-    csv.refresh_view(spark, "landed_view_test")
+    csv.create_csv_view(spark, "landed_view_test", root, RAW_SCHEMA)
     after = spark.sql("SELECT count(*) FROM landed_view_test").first()[0]
     assert before == period(odd_trips, 2024, 1).count()
     assert after == before + period(odd_trips, 2024, 2).count()
@@ -212,10 +212,10 @@ def test_dirty_csv_corrupt_records(spark):
                                      "2023-05-01 01:02:03,4,4.5,extra", "2023-05-01 01:02:03,,NaN"])
     schema = T.StructType([T.StructField("t", T.TimestampNTZType()), T.StructField("n", T.IntegerType()),
                            T.StructField("v", T.DoubleType())])
-    rows = sorted(csv.read_csv_flag_corrupt(spark, f"{root}/dirty.csv", schema).collect(), key=lambda r: str(r["_corrupt_record"]))
-    corrupt = {r["_corrupt_record"] for r in rows if r["_corrupt_record"] is not None}
+    rows = sorted(csv.read_by_header(spark, [f"{root}/dirty.csv"], schema).collect(), key=lambda r: str(r["corrupt_line"]))
+    corrupt = {r["corrupt_line"] for r in rows if r["corrupt_line"] is not None}
     assert corrupt == {"bad,2,2.5", "2023-05-01 01:02:03,3", "2023-05-01 01:02:03,4,4.5,extra"}
-    clean = [r for r in rows if r["_corrupt_record"] is None]
+    clean = [r for r in rows if r["corrupt_line"] is None]
     assert len(clean) == 2 and any(r["n"] is None and r["v"] != r["v"] for r in clean)
 
 
@@ -312,4 +312,70 @@ def test_a_landing_object_stays_one_file(spark, sf0001):
         staged = csv.land_files(rows, fresh() + "/landing", RAW_COLUMNS)
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
-    assert csv.read_csv(spark, [*staged.values()]).count() == rows.count()
+    assert csv.read_by_header(spark, [*staged.values()]).count() == rows.count()
+
+
+# Made-up lines of one trip: quoted and reordered names, a passenger count as a decimal, unpadded times.
+PLAIN = [",".join(RAW_COLUMNS), "2024-03-05 07:04:09,2024-03-05 07:20:00,-73.91,40.71,-73.95,40.66,1,4.2,17.5,3,22"]
+LOOSE = [",".join(f'"{c}"' for c in reversed(RAW_COLUMNS)), "22.0,3,17.5,4.2,1.0,40.66,-73.95,40.71,-73.91,2024-3-5 7:20:00,2024-3-5 7:4:9"]
+
+
+def test_loosely_written_files_read_alike_in_batch_and_view(spark):
+    root = fresh() + "/landing"
+    write_text(f"{root}/2024/03/plain.csv", PLAIN)
+    write_text(f"{root}/2024/03/loose.csv", LOOSE)
+    batch = csv.read_period(spark, root, 2024, 3)
+    csv.create_csv_view(spark, "loose_view", root)
+    for rows in (batch.select(*RAW_COLUMNS), spark.table("loose_view")):
+        first, second = rows.collect()
+        assert first == second and first["passenger_count"] == 1 and first["pickup_datetime"] is not None
+    assert batch.where(F.col("corrupt_line").isNotNull()).count() == 0
+
+
+def test_corrupt_lines_are_counted_and_kept(spark):
+    root, out = fresh() + "/landing", fresh() + "/processed"
+    # A made-up junk fare and a made-up short line.
+    write_text(f"{root}/2024/03/a.csv", [*PLAIN, PLAIN[1].replace("17.5", "n/a"), "2024-03-06 08:00:00,x"])
+    report = etl.run_trip_etl(spark, root, out, 2024, 3)
+    assert (report.rows_in, report.rows_corrupt, report.rows_written) == (3, 2, 3)
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0001"])
+def test_a_merged_date_is_replaced_under_every_key(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    root, out = fresh() + "/landing", fresh() + "/processed"
+    old = read_table(spark, data, "processed_trips")
+    parquet.write_partitioned(old, out, overwrite="static")
+    csv.land_csv(period(read_table(spark, data, "trip_records"), 2024, 1), root)
+    report = etl.run_trip_etl(spark, root, out, 2024, 1)
+    merged = parquet.read_processed(spark, out)
+    kept = old.where(F.col("date").isNull() | ~F.col("date").isin(report.dates))
+    assert merged.count() == kept.count() + report.rows_written
+    assert kept.exceptAll(merged).count() == 0
+
+
+def test_audit_shows_lost_rows(spark, odd_trips):
+    from meterflow.operators.quality import row_count_audit
+
+    root, out = fresh() + "/landing", fresh() + "/processed"
+    trips = period(odd_trips, 2024, 1).unionByName(period(odd_trips, 2024, 2))
+    csv.land_csv(trips, root)
+    for month in (1, 2):
+        etl.run_trip_etl(spark, root, out, 2024, month)
+    audit = row_count_audit(trips, etl.stored_rows_by_period(spark, out))
+    assert audit.count() == 2 and audit.where("rows_in != rows_out").count() == 0
+    os.rename(sorted(glob.glob(f"{out}/year=2024/month=2/date=*"))[0], fresh() + "/lost")
+    spark.catalog.refreshByPath(out)
+    audit = row_count_audit(trips, etl.stored_rows_by_period(spark, out))
+    assert [r["month"] for r in audit.where("rows_in > rows_out").collect()] == [2]
+
+
+def test_a_failed_run_leaves_no_staging_folder(spark, landed):
+    from meterflow import session
+
+    before = set(glob.glob(f"{session.shared_dir(spark).removeprefix('file:')}/trip-etl-*"))
+    blocked = fresh() + "/file"
+    write_text(blocked, ["not a folder"])
+    with pytest.raises(Exception):
+        etl.run_trip_etl(spark, landed, blocked, 2024, 1)
+    assert set(glob.glob(f"{session.shared_dir(spark).removeprefix('file:')}/trip-etl-*")) == before

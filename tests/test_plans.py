@@ -26,7 +26,7 @@ JOBS = [
     reports.seasonal_summary, reports.validity_summary_by_month, reports.daily_revenue_from_enriched,
     reports.monthly_revenue, reports.processed_dedup, reports.hourly_demand, reports.top_hours_per_day,
     reports.approx_distinct_trip_ids_daily, reports.duration_quantiles_daily, reports.fare_quantiles_by_hour,
-    reports.landing_lag_by_file, reports.null_counts, reports.nan_counts, reports.row_count_audit,
+    reports.landing_lag_by_file, reports.null_counts, reports.nan_counts,
     reports.landing_quality_profile, reports.preview, reports.out_of_period_rows, reports.invalid_trip_report,
     reports.exact_duplicate_rows, reports.deduplicated_trips, reports.retried_file_copies,
     reports.trip_id_collisions, text_feed.landing_lines_parse, text_feed.required_columns,

@@ -18,7 +18,6 @@ CASES = [
     (reports.landing_lag_by_file, reports.LANDING_LAG_BY_FILE_SQL),
     (reports.null_counts, reports.NULL_COUNTS_SQL),
     (reports.nan_counts, reports.NAN_COUNTS_SQL),
-    (reports.row_count_audit, reports.ROW_COUNT_AUDIT_SQL),
     (reports.landing_quality_profile, reports.LANDING_QUALITY_PROFILE_SQL),
     (reports.out_of_period_rows, reports.OUT_OF_PERIOD_ROWS_SQL),
     (reports.invalid_trip_report, reports.INVALID_TRIP_REPORT_SQL),
