@@ -4,7 +4,8 @@ Jobs:
   trip-etl   --landing ROOT --output ROOT --year Y --month M [--overwrite static|dynamic]
   backfill   --landing ROOT --output ROOT
   text-feed  --lines PARQUET --output ROOT --year Y --month M
-  mart       --trips PARQUET --table-path PATH
+  mart       --trips PARQUET | --landing ROOT, --table-path PATH
+  catalog    --table NAME --path PROCESSED_ROOT
 """
 
 from __future__ import annotations
@@ -38,8 +39,14 @@ def parser() -> argparse.ArgumentParser:
     feed.add_argument("--month", type=int, required=True)
 
     mart = jobs.add_parser("mart", help="publish the staging view and store the daily revenue table")
-    mart.add_argument("--trips", required=True, help="Parquet dataset of landed trip rows")
+    source = mart.add_mutually_exclusive_group(required=True)
+    source.add_argument("--trips", help="Parquet dataset of landed trip rows")
+    source.add_argument("--landing", help="landing root with CSV files")
     mart.add_argument("--table-path", required=True)
+
+    table = jobs.add_parser("catalog", help="bring the catalog table of the processed folder up to date")
+    table.add_argument("--table", required=True)
+    table.add_argument("--path", required=True)
     return p
 
 
@@ -49,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from meterflow.plans import revenue_mart, text_feed, trip_etl
+    from meterflow.schemas import PARTITION_SCHEMA
+    from meterflow.sources import catalog, csv
 
     spark = SparkSession.builder.appName(f"meterflow-{args.job}").getOrCreate()
     if args.job == "trip-etl":
@@ -61,8 +70,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "text-feed":
         print(json.dumps(text_feed.run_text_feed_etl(spark, spark.read.parquet(args.lines), args.year, args.month, args.output)))
     elif args.job == "mart":
-        days = revenue_mart.build_revenue_mart(spark, spark.read.parquet(args.trips), args.table_path).count()
-        print(json.dumps({"days": days}))
+        trips = spark.read.parquet(args.trips) if args.trips else csv.read_landed(spark, args.landing)
+        print(json.dumps({"days": revenue_mart.build_revenue_mart(spark, trips, args.table_path).count()}))
+    elif args.job == "catalog":
+        catalog.refresh_table(spark, args.table, args.path, PARTITION_SCHEMA)
     return 0
 
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import session
-from meterflow.operators import revenue
-from meterflow.sources import catalog
+from meterflow.operators import quality, revenue
+from meterflow.plans.trip_etl import parsed_once
+from meterflow.sources import catalog, textfeed
 from meterflow.schemas import DAILY_REVENUE_SCHEMA
 
 STAGING_VIEW = "stg_trips"
 MART_TABLE = "mart_daily_revenue"
+CSV_STAGING_VIEW = "stg_csv_trips"
+CSV_MART_TABLE = "mart_csv_daily_revenue"
+
+log = logging.getLogger(__name__)
 
 
 def build_revenue_mart(
@@ -35,6 +42,38 @@ def build_revenue_mart(
     return spark.table(table)
 
 
+def build_mart_from_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    strict: bool = False,
+    view: str = CSV_STAGING_VIEW,
+    table: str = CSV_MART_TABLE,
+) -> DataFrame:
+    """The staging view and the daily revenue table straight from landed CSV text.
+
+    ``lines`` is the text feed, one row per physical line. Corrupt lines go to
+    ``quarantine_path`` and do not count; files whose header lacks a required name are logged
+    and give no rows. With ``strict``, one corrupt line fails the build before the stored table
+    is touched. The view reads the text on each use; the build itself parses it once.
+    """
+    session.prepare(spark)
+    for r in textfeed.rejected_files(lines).toLocalIterator():
+        log.error("rejected %s: missing required columns %s", r["file_path"], list(r["missing_columns"]))
+    parsed = textfeed.parse_lines(lines)
+    with parsed_once(spark, parsed, "mart-lines") as rows:
+        quality.corrupt_lines(rows).write.mode("overwrite").parquet(quarantine_path)
+        if corrupt := rows.where("is_corrupt").count():
+            if strict:
+                raise ValueError(f"{corrupt} corrupt lines, see {quarantine_path}")
+            log.warning("%d corrupt lines in %s", corrupt, quarantine_path)
+        readable = rows.where(~F.col("is_corrupt"))
+        catalog.publish_table(revenue.daily_revenue(revenue.staging_cast(readable, strict=True)), table, table_path)
+    catalog.publish_view(revenue.staging_cast(parsed.where(~F.col("is_corrupt")), strict=True), view)
+    return spark.table(table)
+
+
 def query_models(spark: SparkSession, sql: str) -> DataFrame:
     """Run ad-hoc SQL over the published models by name."""
     session.prepare(spark)
@@ -112,6 +151,16 @@ FROM trip_records GROUP BY 1 ORDER BY 1 NULLS LAST
 """
 
 
+def revenue_mart_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily revenue table over all readable lines of the landed CSV text."""
+    from meterflow.sources.tables import read_table
+
+    root = session.run_dir(spark, "mart_from_csv")
+    lines = read_table(spark, data_dir, "landing_lines")
+    mart = build_mart_from_lines(spark, lines, f"{root}/daily", f"{root}/quarantine")
+    return mart.orderBy(F.asc_nulls_last("pickup_day"))
+
+
 def sql_over_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models, then read the daily mart by name with plain SQL."""
     revenue_mart_build(spark, data_dir)

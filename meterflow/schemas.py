@@ -82,6 +82,7 @@ ENRICHED_COLUMNS = [f.name for f in ENRICHED_SCHEMA.fields]
 
 # Partition layout of the processed table.
 PARTITION_COLUMNS = ["year", "month", "date"]
+PARTITION_SCHEMA = T.StructType([ENRICHED_SCHEMA[c] for c in PARTITION_COLUMNS])
 
 DAILY_REVENUE_SCHEMA = T.StructType(
     [

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from meterflow import session
+from meterflow.sources import fs
 
 
 def _ddl_columns(schema: T.StructType) -> str:
@@ -67,6 +68,28 @@ def add_new_columns(spark: SparkSession, table: str, schema: T.StructType) -> li
     return [f.name for f in new]
 
 
+def refresh_table(spark: SparkSession, table: str, path: str, partitions: T.StructType) -> None:
+    """Bring the catalog table of a partitioned Parquet folder up to date; safe to repeat.
+
+    The table is created if it is missing, with the columns found in the files and the
+    partition columns given. Columns and partitions that are new in the folder are added, and
+    partitions that vanished are dropped. If the whole folder has vanished, the table keeps its
+    definition and gets the property ``deprecated``.
+    """
+    session.prepare(spark)
+    if not fs.exists(spark, path):
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('deprecated' = 'true')")
+        return
+    keys = partitions.fieldNames()
+    found = spark.read.option("mergeSchema", "true").parquet(path).drop(*keys).schema
+    columns = T.StructType(found.fields + partitions.fields)
+    register_table(spark, table, path, columns, keys)
+    add_new_columns(spark, table, columns)
+    sync_partitions(spark, table)
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('deprecated')")
+
+
 def read_merged_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read Parquet files written under different schemas as one table.
 
