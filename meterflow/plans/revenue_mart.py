@@ -170,14 +170,15 @@ def sql_over_models(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_OVER_MODELS_SQL = REVENUE_MART_BUILD_SQL
 
 
-def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = session.run_dir(spark, "mart_daily_revenue")
-    return build_revenue_mart(spark, _trip_records(spark, data_dir), path)
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the daily mart, computed on read; nothing is stored or published."""
+    session.prepare(spark)
+    return revenue.daily_revenue(revenue.staging_cast(_trip_records(spark, data_dir), strict=True))
 
 
 def top_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-revenue days of the daily mart."""
-    return revenue.top_revenue_days(_stored_mart(spark, data_dir))
+    return revenue.top_revenue_days(_daily(spark, data_dir))
 
 
 TOP_REVENUE_DAYS_SQL = f"""
@@ -191,7 +192,7 @@ ORDER BY total_revenue DESC, pickup_day LIMIT 10
 
 def revenue_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day trips and revenue for each day of the daily mart."""
-    return revenue.rolling_revenue(_stored_mart(spark, data_dir), 7)
+    return revenue.rolling_revenue(_daily(spark, data_dir), 7)
 
 
 REVENUE_ROLLING_7DAY_SQL = f"""
