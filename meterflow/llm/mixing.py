@@ -154,6 +154,10 @@ def words_taken(documents: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+def _slice(words: Column, first: Column, end: Column) -> Column:
+    return F.slice(words, first.cast("int") + 1, (end - first).cast("int"))
+
+
 def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: rows like those of ``documents``, with the words that were taken as ``text``.
 
@@ -172,8 +176,13 @@ def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
     rows = rows.dropDuplicates(["id", "hash"])  # repeated rows have places, and so pieces, of their own
     found = rows.join(taken, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("check")))
     words = F.regexp_extract_all("row.text", F.lit(_WORD + "[\\x20\\x09-\\x0D]*"), 0)
-    parts = F.transform("ranges", lambda r: F.array_join(F.slice(words, r["first"].cast("int") + 1, (r["end"] - r["first"]).cast("int")), ""))
-    text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(F.array_join(parts, ""))
+
+    def cut(all_words: Column) -> Column:
+        return F.array_join(F.transform("ranges", lambda r: F.array_join(_slice(all_words, r["first"], r["end"]), "")), "")
+
+    # As the variable of an outer function, the words of a text are found once and not for each range.
+    parts = F.element_at(F.transform(F.array(words), cut), 1)
+    text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(parts)
     return found.withColumn("row", F.col("row").withField("text", text)).select("row.*")
 
 
