@@ -217,23 +217,6 @@ def read_period(spark: SparkSession, landing_root: str, year: int, month: int) -
     return read_by_header(spark, fs.list_files(spark, folder))
 
 
-def infer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header and types inferred from the values, for exploration.
-
-    Malformed values are tolerated; inference reads the data an extra time, so
-    production jobs read with an explicit schema instead.
-    """
-    session.prepare(spark)
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", TIME_FORMAT)
-        .option("preferDate", "false")
-        .csv(path)
-    )
-
-
 def create_csv_view(
     spark: SparkSession, view: str, root: str, schema: T.StructType = RAW_SCHEMA, delimiter: str = ","
 ) -> None:

@@ -197,10 +197,17 @@ def test_infer_csv_types(spark):
     from meterflow.sources.exploration import inferred_schemas
 
     root = fresh()
-    # A made-up file with one clean and one malformed line.
+    # Made-up files: their columns differ, and so does what the values allow.
     write_text(f"{root}/landing/2024/01/a.csv", ["t,n,v", "2023-05-01 01:02:03,1,1.5", "bad,2,x"])
-    rows = {(r["column_name"], r["data_type"]) for r in inferred_schemas(spark, [f"{root}/landing/2024/01/a.csv"]).collect()}
-    assert rows == {("t", "string"), ("n", "int"), ("v", "string")}
+    write_text(f"{root}/landing/2024/01/b.csv", ['"n",1,e,w,b', '"3000000000",7,,2023-5-1 1:2:3,TRUE', "4,8.5,,,false"])
+    found = inferred_schemas(spark, [f"{root}/landing/2024/01/{name}.csv" for name in "ab"])
+    rows = {(r["file_path"][-5:], r["position"]): (r["column_name"], r["data_type"]) for r in found.collect()}
+    assert rows == {
+        ("a.csv", 1): ("t", "string"), ("a.csv", 2): ("n", "int"), ("a.csv", 3): ("v", "string"),
+        ("b.csv", 1): ("n", "bigint"), ("b.csv", 2): ("1", "double"), ("b.csv", 3): ("e", "string"),
+        ("b.csv", 4): ("w", "timestamp"), ("b.csv", 5): ("b", "boolean"),
+    }
+    assert inferred_schemas(spark, []).count() == 0
 
 
 def test_dirty_csv_corrupt_records(spark):
