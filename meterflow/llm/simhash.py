@@ -210,31 +210,46 @@ def near_links(distinct: DataFrame) -> DataFrame:
     return searched.union(named)
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``documents``.
+def _grouped(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id``, ``check`` of the text, ``fingerprint``, ``component_id`` and ``root``, the group's own fingerprint.
 
-    ``component_id`` is the smallest doc_id that can be reached over links of two or fewer
-    differing bits, the document's own included. Missing and empty texts have fingerprint 0
-    and are linked like any other; repeated rows are returned as often as they come; an
-    empty table gives no rows. Only ``doc_id`` and ``text`` are read.
+    Groups whose documents share an id have equal ``component_id``, but never equal roots.
     """
-    points = store(documents.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "points")
+    points = documents.select("doc_id", F.xxhash64("text").alias("check"), fingerprints(F.col("text"), shingle_words).alias("fingerprint"))
+    points = store(points, "points")
     distinct = store(points.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     linked = connected_components(near_links(distinct.select("fingerprint")))
     roots = linked.select(F.col("root").alias("node"), "root").distinct().union(linked)
     members = store(roots.join(distinct, roots["node"] == distinct["fingerprint"]).select("node", "root", "first_id"), "members")
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    moved = members.join(smallest, "root").select(F.col("node").alias("fingerprint"), "component_id")
+    moved = members.join(smallest, "root").select(F.col("node").alias("fingerprint"), "root", "component_id")
     classes = distinct.join(moved, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("root", "fingerprint").alias("root"),
+        F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
-    return points.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return points.join(classes, "fingerprint").select("doc_id", "check", "fingerprint", "component_id", "root")
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``documents``.
+
+    ``component_id`` is the smallest doc_id that can be reached over links of two or fewer
+    differing bits, the document's own included. Missing and empty texts have fingerprint 0
+    and are linked like any other; repeated rows are returned as often as they come; an
+    empty table gives no rows. Only ``doc_id`` and ``text`` are read.
+    """
+    return _grouped(documents, shingle_words).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest doc_id; all columns stay."""
-    kept = near_duplicates(documents, shingle_words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_rows(documents, {"doc_id": F.col("doc_id")}, kept)
+    """One document of each group of near duplicates, that with the smallest doc_id; all columns stay.
+
+    A missing doc_id is kept only if the group has no other. Different texts may share an id.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "check")).alias("first")
+    kept = _grouped(documents, shingle_words).groupBy("root").agg(first).select("first.doc_id", "first.check")
+    return keep_rows(documents, {"doc_id": F.col("doc_id"), "check": F.xxhash64("text")}, kept)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
