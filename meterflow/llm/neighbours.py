@@ -77,17 +77,26 @@ def _matrix(column: pd.Series) -> np.ndarray:
 def _nearest(
     query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> pd.DataFrame:
-    """Up to ``k`` neighbours of each query among ``vectors``, none that scores below ``least``.
+    """Up to ``k`` different neighbours of each query among ``vectors``, none that scores below ``least``.
 
     The matrix product only selects. Scores are then summed the same way for every pair, so
-    equal vectors tie exactly.
+    equal vectors tie exactly. Of rows that repeat an id only the nearest takes a place.
     """
     rough = queries @ vectors.T
     slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0))
     rough[query_ids[:, None] == ids] = -np.inf
-    bar = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -np.inf)
+    by_id = np.argsort(ids, kind="stable")
+    starts = np.unique(ids[by_id], return_index=True)[1]
+    each = rough if len(starts) == len(ids) else np.maximum.reduceat(rough[:, by_id], starts, axis=1)
+    bar = np.partition(each, -k, axis=1)[:, -k] if len(starts) > k else np.full(len(queries), -np.inf)
     row, column = np.nonzero((rough >= (np.maximum(bar, least) - slack)[:, None]) & (rough > -np.inf))
     score = (queries[row] * vectors[column]).sum(axis=1)
+    if len(starts) < len(ids):
+        same = np.lexsort((-score, ids[column], row))
+        row, column, score = row[same], column[same], score[same]
+        first = np.ones(len(row), bool)
+        first[1:] = (row[1:] != row[:-1]) | (ids[column[1:]] != ids[column[:-1]])
+        row, column, score = row[first], column[first], score[first]
     best = np.lexsort((ids[column], -score, row))
     row, column, score = row[best], column[best], score[best]
     place = np.arange(len(row)) - np.searchsorted(row, row)
@@ -201,7 +210,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    usable = usable.where(F.size("vector") == common["n"])
+    usable = usable.where(F.size("vector") == common["n"]).groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query"))
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
