@@ -23,6 +23,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", re.ASCII)
+#: Characters of a bank account by its country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _DATE = re.compile(r"\b(?:[0-9]{4}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][01]?[0-9][./][0-9]{4})\b", re.ASCII)
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -60,6 +71,26 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _ibans(text: str) -> list[tuple[int, int]]:
+    """What follows an account in capitals may be in the match, so it is cut to its country's length.
+
+    After one that fails its check the search goes on behind its check digits.
+    """
+    found, at = [], 0
+    while match := _IBAN.search(text, at):
+        start, end = match.span()
+        if length := _IBAN_LENGTHS.get(text[start : start + 2]):
+            places = [i for i in range(start, end) if text[i] != " "]
+            end = places[length - 1] + 1 if length <= len(places) else start
+        whole = end > start and not re.match(r"\w", text[end : end + 1], re.ASCII)
+        if whole and mod_97_holds(text[start:end]):
+            found.append((start, end))
+            at = end
+        else:
+            at = start + 4
+    return found
+
+
 def _ip_valid(span: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in span.split("."))
 
@@ -82,14 +113,15 @@ def personal_data_in(text: str) -> list[tuple[str, int, int, float]]:
     """Spans of personal data by kind, then start, each with its score.
 
     Within a kind spans don't overlap; the leftmost match counts and one that fails its check
-    is passed over whole. Basic kinds are returned at any score, the others from ``LEAST_SCORE``.
+    is passed over whole, but for bank accounts. Basic kinds are returned at any score, the others from ``LEAST_SCORE``.
     """
     spans = [("email", start, end) for start, end in _emails(text)]
     for kind, pattern, valid in (
         ("ip", _IP, _ip_valid), ("card", _CARD, _card_valid), ("phone", _PHONE, _phone_valid),
-        ("iban", _IBAN, mod_97_holds), ("birth_date", _DATE, lambda span: True),
     ):
         spans += [(kind, *m.span()) for m in pattern.finditer(text) if valid(m[0])]
+    spans += [("iban", *span) for span in _ibans(text)]
+    spans += [("birth_date", *m.span()) for m in _DATE.finditer(text)]
     scored = [(*span, _with_context(text, *span)) for span in spans]
     return [s for s in scored if s[0] in BASE_KINDS or s[3] >= LEAST_SCORE]
 
