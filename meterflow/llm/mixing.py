@@ -23,6 +23,7 @@ SHARD_BLOCKS = 4096
 #: Texts of a source that are laid out by one task, and slots that are made from one row.
 STRETCH = 10_000
 
+_SPACE = "[\\x20\\x09-\\x0D]"
 _WORD = "[^\\x20\\x09-\\x0D]+"
 #: Primes above any block number: multiplying by one permutes the numbers below a count.
 _PRIMES = (1099511627791, 1099511627803, 1099511627831, 1099511628211)
@@ -90,7 +91,7 @@ def _permuted(number: Column, count: Column, *seed: Column) -> Column:
 
 
 def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
-    """``source``, ``shard``, ``pass`` and ``block`` for every slot of the mix.
+    """``source``, ``slot``, ``shard``, ``pass`` and ``block`` for every slot of the mix.
 
     ``targets`` comes from ``source_targets``. The slots of a source are its target in blocks,
     rounded, so no source gives more than its cap.
@@ -108,25 +109,50 @@ def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     )
     turn = F.floor(F.col("slot") / F.col("blocks"))
     return each.select(
-        "source",
+        "source", "slot",
         F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), "shards").alias("shard"),
         turn.alias("pass"),
         _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source"), turn).alias("block"),
     )
 
 
-def _taken_pieces(layout: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Each slot's block as the pieces of text in it: words ``first`` up to before ``end`` of a text."""
-    block = F.explode(F.sequence(F.floor(F.col("place") / BLOCK_WORDS), F.floor((F.col("place") + F.col("size") - 1) / BLOCK_WORDS)))
-    pieces = layout.where("size > 0").select("*", block.alias("piece_block"))
-    pieces = pieces.select(
-        "doc_id", "check", "size", "place", F.col("source").alias("of"), "piece_block",
-        F.greatest(F.lit(0), F.col("piece_block") * BLOCK_WORDS - F.col("place")).alias("first"),
-        F.least(F.col("size"), (F.col("piece_block") + 1) * BLOCK_WORDS - F.col("place")).alias("end"),
-    )
-    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("piece_block"))
+def _pieces(documents: DataFrame, layout: DataFrame) -> DataFrame:
+    """Every text cut where its source's blocks end: ``of``, ``lacks_source``, ``piece_block`` and ``piece``.
+
+    A piece has the words ``first`` up to before ``end`` of a text, with the white space after them.
+    """
+    texts = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    texts = texts.dropDuplicates(["id", "hash"])  # repeated rows have places, and so pieces, of their own
+    found = layout.where("size > 0").join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("check")))
+    words = F.regexp_extract_all("text", F.lit(f"(?:^{_SPACE}+)?{_WORD}{_SPACE}*"), 0)
+    blocks = F.sequence(F.floor(F.col("place") / BLOCK_WORDS), F.floor((F.col("place") + F.col("size") - 1) / BLOCK_WORDS))
+
+    def cut(all_words: Column) -> Column:
+        def piece(block: Column) -> Column:
+            first = F.greatest(F.lit(0), block * BLOCK_WORDS - F.col("place"))
+            end = F.least(F.col("size"), (block + 1) * BLOCK_WORDS - F.col("place"))
+            text = F.array_join(F.slice(all_words, first.cast("int") + 1, (end - first).cast("int")), "")
+            own = [F.col(name) for name in ("place", "doc_id", "check", "size")]
+            return F.struct(block.alias("block"), F.struct(*own, first.alias("first"), end.alias("end"), text.alias("text")).alias("piece"))
+
+        return F.transform(blocks, piece)
+
+    # As the variable of an outer function, the words of a text are found once and not for each block.
+    each = found.select("source", F.explode(F.flatten(F.transform(F.array(words), cut))).alias("cut"))
+    return each.select(*_source_key("of"), F.col("cut.block").alias("piece_block"), "cut.piece")
+
+
+def _source_key(name: str) -> tuple[Column, Column]:
+    """The source without NULLs, so that blocks are joined where they were put together."""
+    return F.coalesce("source", F.lit("")).alias(name), F.col("source").isNull().alias(f"{name}_missing")
+
+
+def _filled_slots(documents: DataFrame, layout: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    keys = ["of", "of_missing", "piece_block"]
+    blocks = _pieces(documents, layout).groupBy(*keys).agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    slots = draw_slots(targets, seed).select("*", *_source_key("of"), F.col("block").alias("piece_block"))
     # Slots come from one small row a source, so their estimated size would have them broadcast.
-    return draw_slots(targets, seed).hint("merge").join(pieces, same).drop("of", "piece_block")
+    return slots.hint("merge").join(blocks, keys).drop(*keys)
 
 
 def _planned(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -135,6 +161,19 @@ def _planned(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return layout, store(source_targets(sizes), "targets")
 
 
+def mixed_blocks(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """The mix itself: a row for each slot, with the block of text that fills it.
+
+    Columns: ``shard``, the output shard; ``source`` and ``slot``, which name the row; ``pass``
+    over the source; ``block`` of it; ``text``, ``BLOCK_WORDS`` words but for a source's last
+    block; and ``pieces``, the parts of documents in it, in order. Texts that don't end in white
+    space are followed by a line break.
+    """
+    blocks = _filled_slots(documents, *_planned(documents), seed)
+    ended = F.transform("pieces", lambda p: F.when(p["text"].rlike(f"{_SPACE}$") | (p["end"] < p["size"]), p["text"]).otherwise(F.concat(p["text"], F.lit("\n"))))
+    return blocks.select("shard", "source", "slot", "pass", "block", F.array_join(ended, "").alias("text"), "pieces")
+
+
 def words_taken(documents: DataFrame, seed: int = 0) -> DataFrame:
     """How much of each row of ``documents`` the mix takes.
 
@@ -144,8 +183,8 @@ def words_taken(documents: DataFrame, seed: int = 0) -> DataFrame:
     own; an empty table gives no rows. Reads ``doc_id``, ``source`` and ``text``.
     """
     layout, targets = _planned(documents)
-    taken = _taken_pieces(layout, targets, seed).groupBy("source", "place").agg(F.sum(F.col("end") - F.col("first")).alias("taken"))
-    taken = taken.select(F.col("source").alias("of"), F.col("place").alias("at"), "taken")
+    pieces = _filled_slots(documents, layout, targets, seed).select(F.col("source").alias("of"), F.explode("pieces").alias("piece"))
+    taken = pieces.groupBy("of", F.col("piece.place").alias("at")).agg(F.sum(F.col("piece.end") - F.col("piece.first")).alias("taken"))
     targets = targets.withColumnRenamed("source", "from")
     return (
         layout.join(taken, F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("at")), "left")
@@ -154,36 +193,20 @@ def words_taken(documents: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def _slice(words: Column, first: Column, end: Column) -> Column:
-    return F.slice(words, first.cast("int") + 1, (end - first).cast("int"))
-
-
 def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: rows like those of ``documents``, with the words that were taken as ``text``.
+    """The mixed blocks as documents: rows like those of ``documents``, with the words that were taken as ``text``.
 
     A text has a row for each pass over its source that takes any of it. Where a pass takes
     all its words the text is unchanged; otherwise it has the blocks taken, in order.
     """
-    layout, targets = _planned(documents)
-    key = ["doc_id", "check", "size"]
-    ranges = F.sort_array(F.collect_list(F.struct("first", "end")))  # at most one for each block of the text
-    taken = (
-        _taken_pieces(layout, targets, seed)
-        .groupBy(*key, "place", "pass")
-        .agg(ranges.alias("ranges"), F.sum(F.col("end") - F.col("first")).alias("words"))
-    )
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    rows = rows.dropDuplicates(["id", "hash"])  # repeated rows have places, and so pieces, of their own
-    found = rows.join(taken, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("check")))
-    words = F.regexp_extract_all("row.text", F.lit(_WORD + "[\\x20\\x09-\\x0D]*"), 0)
-
-    def cut(all_words: Column) -> Column:
-        return F.array_join(F.transform("ranges", lambda r: F.array_join(_slice(all_words, r["first"], r["end"]), "")), "")
-
-    # As the variable of an outer function, the words of a text are found once and not for each range.
-    parts = F.element_at(F.transform(F.array(words), cut), 1)
-    text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(parts)
-    return found.withColumn("row", F.col("row").withField("text", text)).select("row.*")
+    pieces = mixed_blocks(documents, seed).select("source", "pass", F.explode("pieces").alias("piece")).select("source", "pass", "piece.*")
+    parts = F.sort_array(F.collect_list(F.struct("first", "text")))  # at most one for each block of the text
+    taken = pieces.groupBy("source", "place", "doc_id", "check", "pass").agg(F.array_join(parts["text"], "").alias("taken_text"))
+    taken = taken.select(F.col("doc_id").alias("taken_id"), "check", "taken_text")
+    others = F.struct(*[F.col(name) for name in documents.columns if name != "text"]).alias("row")
+    rows = documents.select(others, F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).dropDuplicates(["id", "hash"])
+    found = rows.join(taken, F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("hash") == F.col("check")))
+    return found.select(*[F.col("taken_text").alias("text") if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
