@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.tables import read, store
+from meterflow.llm.tables import read, store, whole_key
 
 #: Weights of the sources in order of name, repeating.
 WEIGHTS = (5, 2, 1)
@@ -20,8 +20,8 @@ WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
-#: Texts of a source that are laid out by one task, and slots that are made from one row.
-STRETCH = 10_000
+#: Texts of a source that are laid out together, and slots that are made from one row.
+STRETCH = 1_000
 
 _SPACE = "[\\x20\\x09-\\x0D]"
 _WORD = "[^\\x20\\x09-\\x0D]+"
@@ -121,9 +121,9 @@ def _pieces(documents: DataFrame, layout: DataFrame) -> DataFrame:
 
     A piece has the words ``first`` up to before ``end`` of a text, with the white space after them.
     """
-    texts = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
-    texts = texts.dropDuplicates(["id", "hash"])  # repeated rows have places, and so pieces, of their own
-    found = layout.where("size > 0").join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("check")))
+    texts = documents.select(whole_key(doc_id=F.col("doc_id"), check=F.xxhash64("text")).alias("key"), "text")
+    texts = texts.dropDuplicates(["key"])  # repeated rows have places, and so pieces, of their own
+    found = layout.where("size > 0").withColumn("key", whole_key(doc_id=F.col("doc_id"), check=F.col("check"))).join(texts, "key")
     words = F.regexp_extract_all("text", F.lit(f"(?:^{_SPACE}+)?{_WORD}{_SPACE}*"), 0)
     blocks = F.sequence(F.floor(F.col("place") / BLOCK_WORDS), F.floor((F.col("place") + F.col("size") - 1) / BLOCK_WORDS))
 

@@ -37,11 +37,15 @@ _IBAN_LENGTHS = {
 _DATE = re.compile(r"\b(?:[0-9]{4}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][01]?[0-9][./][0-9]{4})\b", re.ASCII)
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
-#: Words near a span that make its kind likelier.
+#: Whole words near a span that make its kind likelier, in any case.
 _WORDS = {
-    "email": ("mail", "contact"), "ip": ("ip", "address", "host"), "card": ("card", "visa", "credit", "payment"),
-    "phone": ("phone", "call", "tel", "mobile"), "iban": ("iban", "bank", "account"), "birth_date": ("born", "birth", "dob"),
+    kind: re.compile(rf"(?<![^\W\d_])(?:{words})(?![^\W\d_])", re.IGNORECASE)
+    for kind, words in {
+        "email": "e?mails?|contact", "ip": "ip|address|host", "card": "cards?|visa|credit|payment", "phone": "(?:tele)?phone|call|tel|mobile",
+        "iban": "iban|bank|account", "birth_date": "born|birth|birthday|birthdate|dob",
+    }.items()
 }
+_LONGEST_WORD = 10
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.9, "phone": 0.6, "iban": 0.9, "birth_date": 0.2}
 
 
@@ -92,7 +96,7 @@ def _ibans(text: str) -> list[tuple[int, int]]:
 
 
 def _ip_valid(span: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in span.split("."))
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in span.split(".")))
 
 
 def _card_valid(span: str) -> bool:
@@ -105,8 +109,10 @@ def _phone_valid(span: str) -> bool:
 
 
 def _with_context(text: str, kind: str, start: int, end: int) -> float:
-    near = (text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]).lower()
-    return min(1.0, _SCORES[kind] + 0.35 * any(word in near for word in _WORDS[kind]))
+    word = _WORDS[kind]
+    after = word.search(text, end, end + CONTEXT + _LONGEST_WORD)
+    near = word.search(text, max(0, start - CONTEXT), start) or (after and after.start() < end + CONTEXT)
+    return min(1.0, _SCORES[kind] + 0.35 * bool(near))
 
 
 def personal_data_in(text: str) -> list[tuple[str, int, int, float]]:
@@ -134,9 +140,11 @@ def personal_data(text: Column) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by kind and all spans of personal data in every document, with a digest of the basic kinds.
 
-    One row for each row of ``documents``, repeated ones too; only ``doc_id`` and ``text`` are read.
+    One row for each row of ``documents``, repeated ones too; only ``doc_id`` and ``text`` are read. Missing and
+    empty texts have no spans, and an empty table gives no rows. ``scores`` has the score of each span in ``spans``.
     """
     found = read(spark, data_dir, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
     counts = [F.size(of_kinds(F.col("found"), (kind,))).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
     digest = F.sha2(listing(of_kinds(F.col("found"), BASE_KINDS)), 256)
-    return found.select("doc_id", *counts, digest.alias("base_sha256"), listing(F.col("found")).alias("spans"))
+    scores = F.array_join(F.transform("found", lambda s: F.round(s["score"], 2).cast("string")), ",")
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listing(F.col("found")).alias("spans"), scores.alias("scores"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import session
@@ -29,8 +29,14 @@ def keep_rows(documents: DataFrame, key: dict, kept: DataFrame) -> DataFrame:
     ``key`` gives an expression over ``documents`` for each column of ``kept``. Missing
     key values match missing ones. The row travels as one struct, so no column name clashes.
     """
-    rows = documents.select(F.struct("*").alias("row"), *[c.alias(f"key_{name}") for name, c in key.items()])
-    wanted = kept.select(*[F.col(name).alias(f"kept_{name}") for name in key])
-    match = [F.col(f"key_{name}").eqNullSafe(F.col(f"kept_{name}")) for name in key]
-    found = rows.join(wanted, match, "left_semi").dropDuplicates([f"key_{name}" for name in key])
-    return found.select("row.*")
+    rows = documents.select(F.struct("*").alias("row"), whole_key(**key).alias("key"))
+    wanted = kept.select(whole_key(**{name: F.col(name) for name in key}).alias("key"))
+    return rows.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
+def whole_key(**columns: Column) -> Column:
+    """Several key columns as one, in which missing values equal each other.
+
+    Unlike a null-safe comparison, a plain join on it leaves the rows where grouping by it expects them.
+    """
+    return F.struct(*[column.alias(name) for name, column in columns.items()])
