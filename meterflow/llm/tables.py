@@ -38,5 +38,6 @@ def whole_key(**columns: Column) -> Column:
     """Several key columns as one, in which missing values equal each other.
 
     Unlike a null-safe comparison, a plain join on it leaves the rows where grouping by it expects them.
+    That takes equal types on both sides, so each column is declared as one that can be missing.
     """
-    return F.struct(*[column.alias(name) for name, column in columns.items()])
+    return F.struct(*[F.when(column.isNotNull(), column).alias(name) for name, column in columns.items()])
