@@ -29,6 +29,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 WORD_CACHE = 200_000
 #: Pairs of tokens of which it remembers whether they can be neighbours.
 PAIR_CACHE = 300_000
+#: Texts whose ids are returned together.
+AT_ONCE = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -193,7 +195,8 @@ def encode(spark: SparkSession, tokenizer: BytePairTokenizer, text: Column) -> C
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([shared.value.encode(t) for t in batch], dtype=object)
+            for start in range(0, len(batch), AT_ONCE):  # so that few ids wait to leave the worker
+                yield pd.Series([shared.value.encode(t) for t in batch.iloc[start : start + AT_ONCE]], dtype=object)
 
     return ids(text)
 
