@@ -106,3 +106,24 @@ def row_count_audit(trips: DataFrame, stored: DataFrame) -> DataFrame:
     landed = trips.groupBy(year.alias("year"), month.alias("month")).agg(F.count(F.lit(1)).alias("rows_in"))
     both = landed.join(stored.withColumnRenamed("rows", "rows_out"), ["year", "month"], "full")
     return both.select("year", "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_in", "rows_out")])
+
+
+def reconcile(expected: DataFrame, stored: DataFrame, by: str, columns: list[str]) -> DataFrame:
+    """How far two tables agree as multisets of rows, for each value of the column ``by`` on either side.
+
+    ``missing_rows`` are expected but not stored, ``extra_rows`` stored but not expected; a row expected
+    three times and stored once is missing twice. Values compare as in grouping: NULL equals NULL, NaN
+    equals NaN and -0.0 equals 0.0. Both sides are counted in one aggregation over their union, so
+    repeated rows meet as one and no side is joined to the other.
+    """
+    sides = expected.select(*columns, F.lit(1).alias("expected"), F.lit(0).alias("stored")).union(
+        stored.select(*columns, F.lit(0), F.lit(1))
+    )
+    rows = sides.groupBy(*columns).agg(F.sum("expected").alias("expected"), F.sum("stored").alias("stored"))
+    short = F.col("expected") - F.col("stored")
+    return rows.groupBy(by).agg(
+        F.sum("expected").alias("expected_rows"),
+        F.sum("stored").alias("stored_rows"),
+        F.sum(F.greatest(short, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-short, F.lit(0))).alias("extra_rows"),
+    )

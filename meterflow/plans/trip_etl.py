@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from meterflow import session
 from meterflow.functions import trips as fx
 from meterflow.operators.enrich import enrich_trips
-from meterflow.schemas import ENRICHED_SCHEMA, RAW_COLUMNS
+from meterflow.schemas import ENRICHED_SCHEMA, ORIGIN_COLUMN, RAW_COLUMNS
 from meterflow.sources import csv, fs, parquet
 
 log = logging.getLogger(__name__)
@@ -198,9 +198,9 @@ def stored_rows_by_period(spark: SparkSession, output_root: str) -> DataFrame:
     """``year``, ``month`` and ``rows`` that the monthly runs stored for each landing period.
 
     Rows of the table belong to the period of their pickup, rows in a side folder to the
-    period that the folder names.
+    period that the folder names, also after they were merged into the table.
     """
-    table = parquet.read_processed(spark, output_root).select("year", "month")
+    table = parquet.read_stored(spark, output_root).where(F.col(ORIGIN_COLUMN).isNull()).select("year", "month")
     side = spark.read.schema("trip_id string, period string").parquet(f"{output_root.rstrip('/')}/{SIDE_FOLDER}")
     period = F.split("period", "-")
     aside = side.select(period[0].cast("int").alias("year"), period[1].cast("int").alias("month"))

@@ -80,6 +80,10 @@ ENRICHED_SCHEMA = T.StructType(
 
 ENRICHED_COLUMNS = [f.name for f in ENRICHED_SCHEMA.fields]
 
+# Stored with rows that came from another month's landing folder than that of their pickup: that period.
+ORIGIN_COLUMN = "landing_period"
+STORED_SCHEMA = T.StructType(ENRICHED_SCHEMA.fields + [T.StructField(ORIGIN_COLUMN, T.StringType(), True)])
+
 # Partition layout of the processed table.
 PARTITION_COLUMNS = ["year", "month", "date"]
 PARTITION_SCHEMA = T.StructType([ENRICHED_SCHEMA[c] for c in PARTITION_COLUMNS])

@@ -77,6 +77,12 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         raw.close()
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    p, fs = _path(spark, path)
+    fs.create(p).close()
+
+
 def move(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``, creating the parent folder of ``dst``."""
     s, fs = _path(spark, src)

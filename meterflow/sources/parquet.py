@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import session
-from meterflow.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, PARTITION_COLUMNS
+from meterflow.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, PARTITION_COLUMNS, STORED_SCHEMA
+from meterflow.sources import fs
 
 OVERWRITE_MODES = ("dynamic", "static")
 NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+#: Folder in the table, hidden from reads, with the rows of partitions that are being replaced.
+SWAPS = "_swaps"
 
 
 def write_partitioned(df: DataFrame, root: str, overwrite: str = "dynamic", num_partitions: int | None = None) -> None:
@@ -46,10 +51,55 @@ def empty_other_keys(spark: SparkSession, root: str, year: int, month: int, date
     """
     old = read_processed(spark, root).where(F.col("date").isin(dates))
     own = F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
-    nothing = spark.createDataFrame([], old.drop(*PARTITION_COLUMNS).schema)
-    for keys in old.where(~own).select(*PARTITION_COLUMNS).distinct().collect():
-        folder = "/".join(f"{c}={NULL_KEY if keys[c] is None else keys[c]}" for c in PARTITION_COLUMNS)
-        nothing.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
+    empty_partitions(spark, root, old.where(~own).select(*PARTITION_COLUMNS).distinct().collect())
+
+
+def partition_path(root: str, keys: Row) -> str:
+    folder = "/".join(f"{c}={NULL_KEY if keys[c] is None else keys[c]}" for c in PARTITION_COLUMNS)
+    return f"{root.rstrip('/')}/{folder}"
+
+
+def empty_partitions(spark: SparkSession, root: str, partitions: Iterable[Row]) -> None:
+    """Overwrite partitions with no rows."""
+    nothing = spark.createDataFrame([], ENRICHED_SCHEMA).drop(*PARTITION_COLUMNS)
+    for keys in partitions:
+        nothing.write.mode("overwrite").parquet(partition_path(root, keys))
+
+
+def replace_partitions(rows: DataFrame, root: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the partitions that ``rows``, read from the same table, belong to, without ever losing them.
+
+    An overwrite removes a partition before its new files take its place, and a run may die in between.
+    So the rows are first stored beside the table, from where ``restore_partitions`` brings back what is
+    missing. ``arrange`` deals the stored rows out to tasks, and so to files, and sorts them.
+    """
+    spark = rows.sparkSession
+    swap = session.run_dir(spark, "swap").rsplit("/", 1)[1]
+    stored = f"{root.rstrip('/')}/{SWAPS}/{swap}"
+    rows.write.partitionBy(*PARTITION_COLUMNS).parquet(stored)
+    _write_stored(arrange(read_stored(spark, stored)), root)
+    fs.remove_own(spark, stored)
+
+
+def _write_stored(rows: DataFrame, root: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(root)
+
+
+def restore_partitions(spark: SparkSession, root: str) -> None:
+    """Bring back partitions that vanished because a run died while it replaced them.
+
+    Partitions that are there are left alone: they hold either their old or their new rows, or
+    what a later run wrote. No other job may write to the table at the same time.
+    """
+    for stored in fs.list_dirs(spark, f"{root.rstrip('/')}/{SWAPS}"):
+        if not fs.exists(spark, f"{stored}/_SUCCESS") or fs.exists(spark, f"{stored}/_restored"):
+            continue
+        rows = read_stored(spark, stored)
+        partitions = rows.select(*PARTITION_COLUMNS).distinct().collect()
+        missing = [partition_path(stored, keys) for keys in partitions if not fs.exists(spark, partition_path(root, keys))]
+        if missing:
+            _write_stored(read_stored(spark, stored, missing), root)
+        fs.mark(spark, f"{stored}/_restored")
 
 
 def read_processed(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +112,12 @@ def read_processed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ENRICHED_SCHEMA).parquet(root).select(*ENRICHED_COLUMNS)
 
 
+def read_stored(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
+    """The table, or some of its partition folders, with the landing period of rows that came late."""
+    session.prepare(spark)
+    return spark.read.schema(STORED_SCHEMA).option("basePath", root).parquet(*(folders or [root])).select(*STORED_SCHEMA.fieldNames())
+
+
 def scan_date_range(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
     """Rows whose ``date`` partition lies in [first, last] (``yyyy-MM-dd``, inclusive).
 
