@@ -194,7 +194,7 @@ def test_backfill_replaces_earlier_output(spark, odd, landed):
 
 
 def test_infer_csv_types(spark):
-    from meterflow.sources.exploration import inferred_schemas
+    from meterflow.sources.exploration import inferred_schemas, typed_rows
 
     root = fresh()
     # Made-up files: their columns differ, and so does what the values allow.
@@ -209,6 +209,19 @@ def test_infer_csv_types(spark):
     }
     assert inferred_schemas(spark, []).count() == 0
 
+    write_text(f"{root}/landing/2024/01/c.csv", [" N ,V,extra,v", "5,,,7", "", "6"])
+    rows = typed_rows(spark, [f"{root}/landing/2024/01/{name}.csv" for name in "abc"])
+    assert dict(rows.dtypes) == {
+        "file_path": "string", "1": "double", "b": "boolean", "e": "string", "extra": "string", "n": "bigint", "t": "string", "v": "string",
+        "w": "timestamp_ntz",
+    }
+    found = {tuple(r[c] for c in ("n", "v", "t", "1", "b", "extra")) for r in rows.collect()}
+    assert found == {
+        (1, "1.5", "2023-05-01 01:02:03", None, None, None), (2, "x", "bad", None, None, None), (3000000000, None, None, 7.0, True, None),
+        (4, None, None, 8.5, False, None), (5, None, None, None, None, None), (6, None, None, None, None, None),
+    }
+    assert typed_rows(spark, []).count() == 0
+
 
 def test_dirty_csv_corrupt_records(spark):
     from pyspark.sql import types as T
