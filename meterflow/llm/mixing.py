@@ -201,11 +201,12 @@ def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
     """
     pieces = mixed_blocks(documents, seed).select("source", "pass", F.explode("pieces").alias("piece")).select("source", "pass", "piece.*")
     parts = F.sort_array(F.collect_list(F.struct("first", "text")))  # at most one for each block of the text
-    taken = pieces.groupBy("source", "place", "doc_id", "check", "pass").agg(F.array_join(parts["text"], "").alias("taken_text"))
-    taken = taken.select(F.col("doc_id").alias("taken_id"), "check", "taken_text")
+    keyed = pieces.select(whole_key(doc_id=F.col("doc_id"), check=F.col("check")).alias("key"), "source", "place", "pass", "first", "text")
+    # Dealt out by text, the parts are where both the grouping and the join need them.
+    taken = keyed.repartition("key").groupBy("key", "source", "place", "pass").agg(F.array_join(parts["text"], "").alias("taken_text"))
     others = F.struct(*[F.col(name) for name in documents.columns if name != "text"]).alias("row")
-    rows = documents.select(others, F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).dropDuplicates(["id", "hash"])
-    found = rows.join(taken, F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("hash") == F.col("check")))
+    rows = documents.select(others, whole_key(doc_id=F.col("doc_id"), check=F.xxhash64("text")).alias("key")).dropDuplicates(["key"])
+    found = rows.join(taken.select("key", "taken_text"), "key")
     return found.select(*[F.col("taken_text").alias("text") if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])
 
 
