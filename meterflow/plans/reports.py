@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import demand, duplicates, quality, revenue
+from meterflow.operators import demand, duplicates, fleet, quality, revenue
 from meterflow.operators.enrich import enrich_trips
-from meterflow.schemas import TRIP_RECORD_COLUMNS
+from meterflow.schemas import TRIP_RECORD_COLUMNS, TRIP_VALUE_COLUMNS
 from meterflow.sources.tables import read_table
 
 
@@ -363,3 +363,46 @@ ENRICHED_TRIP_RECORDS_SQL = f"SELECT {ENRICHED_COLUMNS_SQL}, file_path FROM trip
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed rows with the 23 processed columns (nothing filtered), plus ``file_path``."""
     return enrich_trips(trip_records(spark, data_dir), keep=["file_path"])
+
+
+# ---------------------------------------------------------------- fleet
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips under way in every hour, at the peak and on average."""
+    return fleet.trips_under_way(trip_records(spark, data_dir))
+
+
+_DISTINCT_TRIPS_SQL = f"SELECT DISTINCT {', '.join(TRIP_VALUE_COLUMNS)} FROM trip_records"
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH trips AS (
+  SELECT pickup_datetime AS p, dropoff_datetime AS d FROM ({_DISTINCT_TRIPS_SQL}) WHERE {_DUR_SECONDS} BETWEEN 6 AND 86400),
+hours AS (
+  SELECT p, d, unnest(generate_series(date_trunc('hour', p), date_trunc('hour', d - INTERVAL 1 SECOND), INTERVAL 1 HOUR)) AS h
+  FROM trips),
+instants AS (SELECT DISTINCT h, greatest(p, h) AS t FROM hours),
+counts AS (SELECT h, t, count(*) AS n FROM instants JOIN trips ON p <= t AND t < d GROUP BY h, t),
+peaks AS (SELECT h, max(n)::BIGINT AS peak_trips FROM counts GROUP BY h),
+means AS (
+  SELECT h, sum(date_diff('second', greatest(p, h), least(d, h + INTERVAL 1 HOUR))) / 3600.0::DOUBLE AS mean_trips
+  FROM hours GROUP BY h)
+SELECT h AS hour_start, peak_trips, mean_trips FROM peaks JOIN means USING (h)
+"""
+
+
+def route_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a trip from one part of the city to another usually costs and how long it takes."""
+    return fleet.route_fares(trip_records(spark, data_dir))
+
+
+ROUTE_FARES_SQL = f"""
+SELECT {_round2_sql('pickup_latitude')} AS pickup_latitude, {_round2_sql('pickup_longitude')} AS pickup_longitude,
+       {_round2_sql('dropoff_latitude')} AS dropoff_latitude, {_round2_sql('dropoff_longitude')} AS dropoff_longitude,
+       count(*)::BIGINT AS trips,
+       list_sort(list({_round2_sql('fare_amount')}))[(count(*) + 1) // 2] AS median_fare,
+       list_sort(list({_DURATION_SQL}))[(count(*) + 1) // 2] AS median_minutes
+FROM ({_DISTINCT_TRIPS_SQL})
+WHERE {_COORDS_OK_SQL} AND {_FARE_OK_SQL} AND {_DUR_SECONDS} BETWEEN 6 AND 86400
+GROUP BY 1, 2, 3, 4
+"""

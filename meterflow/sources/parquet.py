@@ -16,6 +16,17 @@ NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 #: Folder in the table, hidden from reads, with the rows of partitions that are being replaced.
 SWAPS = "_swaps"
 
+#: Each file says which trip ids it cannot hold. One id in 10,000 is wrongly taken to be in a file, so that
+#: files are still skipped when hundreds of ids are looked up. Filters are as large as the ids of a file need.
+ID_FILTERS = {
+    "parquet.bloom.filter.enabled#trip_id": "true",
+    "parquet.bloom.filter.fpp#trip_id": "0.0001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
+#: As many ids are compared with the filters of the files; for longer lists, the column of ids is read first.
+FILTERED_IDS = 500
+
 
 def write_partitioned(df: DataFrame, root: str, overwrite: str = "dynamic", num_partitions: int | None = None) -> None:
     """Write enriched rows under ``year=/month=/date=`` folders, sorted by pickup in each date.
@@ -38,6 +49,7 @@ def write_ranges(df: DataFrame, root: str, overwrite: str) -> None:
         df.sortWithinPartitions(*PARTITION_COLUMNS, "pickup_time_utc")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
+        .options(**ID_FILTERS)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )
@@ -82,7 +94,8 @@ def replace_partitions(rows: DataFrame, root: str, arrange: Callable[[DataFrame]
 
 
 def _write_stored(rows: DataFrame, root: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(root)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**ID_FILTERS)
+    writer.partitionBy(*PARTITION_COLUMNS).parquet(root)
 
 
 def restore_partitions(spark: SparkSession, root: str) -> None:
@@ -128,3 +141,27 @@ def scan_date_range(spark: SparkSession, root: str, first: str, last: str) -> Da
     """
     df = read_processed(spark, root)
     return df.where(F.col("date").between(F.lit(first), F.lit(last)))
+
+
+def find_trips(ids: DataFrame, root: str) -> DataFrame:
+    """All rows of the table whose ``trip_id`` is among those of ``ids``, a list of any length.
+
+    NULL ids match nothing, and an id listed twice gives its rows once. Up to ``FILTERED_IDS`` ids become
+    pushed filters, by which the scan skips files without any of them. With more ids hardly a file would be
+    skipped; then the id column alone tells which dates hold one, and only those are read in full.
+    """
+    spark = ids.sparkSession
+    rows = read_processed(spark, root)
+    wanted = ids.select("trip_id").where(F.col("trip_id").isNotNull()).distinct()
+    listed = [row["trip_id"] for row in wanted.take(FILTERED_IDS + 1)]
+    if len(listed) > FILTERED_IDS:
+        dates = [row["date"] for row in rows.join(wanted, "trip_id", "left_semi").select("date").distinct().collect()]
+        held = F.col("date").isin([date for date in dates if date is not None])
+        held = held | F.col("date").isNull() if None in dates else held
+        return rows.where(held).join(wanted, "trip_id", "left_semi").select(*ENRICHED_COLUMNS)
+    # Of longer lists only the smallest and largest value would be pushed to the scan.
+    step = max(1, int(spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")))
+    found = F.lit(False)
+    for first in range(0, len(listed), step):
+        found = found | F.col("trip_id").isin(listed[first : first + step])
+    return rows.where(found)

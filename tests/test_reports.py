@@ -24,6 +24,8 @@ CASES = [
     (reports.exact_duplicate_rows, reports.EXACT_DUPLICATE_ROWS_SQL),
     (reports.deduplicated_trips, reports.DEDUPLICATED_TRIPS_SQL),
     (reports.trip_id_collisions, reports.TRIP_ID_COLLISIONS_SQL),
+    (reports.trips_under_way, reports.TRIPS_UNDER_WAY_SQL),
+    (reports.route_fares, reports.ROUTE_FARES_SQL),
     (revenue_mart.revenue_mart_build, revenue_mart.REVENUE_MART_BUILD_SQL),
     (revenue_mart.sql_over_models, revenue_mart.SQL_OVER_MODELS_SQL),
     (revenue_mart.top_revenue_days, revenue_mart.TOP_REVENUE_DAYS_SQL),
