@@ -1,7 +1,11 @@
-"""What the fleet is doing: trips under way at once, and what trips between two parts of the city cost."""
+"""What the fleet is doing: trips under way at once, trips that could share a taxi, and what trips between two parts of the city cost."""
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from meterflow.operators.enrich import enrich_trips
 from meterflow.schemas import TRIP_VALUE_COLUMNS
 
 HOUR = 3600
+EARTH_RADIUS_KM = 6371.0
+POSITION = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
 
 
 def _seconds(ts: str) -> Column:
@@ -58,3 +64,56 @@ def route_fares(trips: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fare_amount)").alias("median_fare"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_duration_minutes)").alias("median_minutes"),
     )
+
+
+def _kilometres(latitude_a: Column, longitude_a: Column, latitude_b: Column, longitude_b: Column) -> Column:
+    """Length of the great circle between two points given in degrees."""
+    across, along = F.radians(latitude_b - latitude_a) / 2, F.radians(longitude_b - longitude_a) / 2
+    chord = F.pow(F.sin(across), 2) + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * F.pow(F.sin(along), 2)
+    return F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
+
+
+def shareable_trips(trips: DataFrame, minutes: float = 5, kilometres: float = 1) -> DataFrame:
+    """For every pickup day, its trips and how many of them could have shared a taxi with another trip.
+
+    Two trips could if their pickup times are at most ``minutes`` apart and both their pickup and their dropoff
+    points at most ``kilometres``; both limits are above 0. Trips without a pickup time or outside the city are left
+    out, and rows with one pickup time and the same points are one trip.
+
+    Trips are first counted in cells so small that any two in a cell could share. Only a trip alone in its cell
+    is compared with others, and few such cells lie near any trip, so the comparisons grow with the
+    trips, however crowded a place is.
+    """
+    when = F.unix_micros(F.col("pickup_datetime").cast("timestamp"))
+    valid = F.col("pickup_datetime").isNotNull() & fx.trip_coordinates_valid(*POSITION)
+    rows = trips.where(valid).select(fx.pickup_day("pickup_datetime").alias("pickup_day"), when.alias("time"), *POSITION)
+    values = ["time", *POSITION]
+
+    apart = int(minutes * 60_000_000)
+    north = math.degrees(kilometres / EARTH_RADIUS_KM)
+    # A degree of longitude is longest in the south of the city and shortest in its north.
+    east = [north / math.cos(math.radians(latitude)) for latitude in (fx.LAT_MIN, fx.LAT_MAX)]
+    within = [apart, *[0.999 * math.sqrt(0.5) * side for side in (north, east[0])] * 2]
+    reach = [apart, *[1.001 * side for side in (north, east[1])] * 2]
+
+    small = [F.floor(F.col(c) / size).alias(f"cell_{c}") for c, size in zip(values, within)]
+    cells = rows.distinct().groupBy("pickup_day", *small).agg(F.count("*").alias("trips"), *[F.min(c).alias(c) for c in values])
+    crowded = cells.select("pickup_day", "trips", F.when(F.col("trips") > 1, F.col("trips")).otherwise(0).alias("shareable_trips"))
+
+    # Cells twice as wide as trips may be apart: whatever a trip could share with lies in one of two, each way.
+    near = cells.where("trips = 1").select("pickup_day", *[F.col(c).alias(f"own_{c}") for c in values])
+    for c, r in zip(values, reach):
+        sides = F.array(*[F.floor((F.col(f"own_{c}") + side) / (2.001 * r)) for side in (-r, r)])
+        near = near.withColumn(f"wide_{c}", F.explode(F.array_distinct(sides)))
+    others = rows.select(*values, *[F.floor(F.col(c) / (2.001 * r)).alias(f"wide_{c}") for c, r in zip(values, reach)])
+    own = [F.col(f"own_{c}") for c in values]
+    matches = (
+        (F.abs(F.col("time") - own[0]) <= apart)
+        & (_kilometres(own[1], own[2], *[F.col(c) for c in POSITION[:2]]) <= kilometres)
+        & (_kilometres(own[3], own[4], *[F.col(c) for c in POSITION[2:]]) <= kilometres)
+        & ~reduce(and_, [F.col(c) == o for c, o in zip(values, own)])
+    )
+    met = reduce(and_, [near[f"wide_{c}"] == others[f"wide_{c}"] for c in values])
+    alone = near.join(others, met & matches, "left_semi").select("pickup_day", *own).distinct()
+    found = alone.select("pickup_day", F.lit(0).alias("trips"), F.lit(1).alias("shareable_trips"))
+    return crowded.union(found).groupBy("pickup_day").agg(*[F.sum(c).alias(c) for c in ("trips", "shareable_trips")])

@@ -406,3 +406,29 @@ FROM ({_DISTINCT_TRIPS_SQL})
 WHERE {_COORDS_OK_SQL} AND {_FARE_OK_SQL} AND {_DUR_SECONDS} BETWEEN 6 AND 86400
 GROUP BY 1, 2, 3, 4
 """
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each day could have shared a taxi with another trip that started and ended nearby."""
+    return fleet.shareable_trips(trip_records(spark, data_dir))
+
+
+def _kilometres_sql(end: str) -> str:
+    """Great-circle distance of the ``end`` points (pickup or dropoff) of trips ``a`` and ``b``."""
+    return (
+        f"2 * 6371 * asin(sqrt(pow(sin(radians(b.{end}_latitude - a.{end}_latitude) / 2), 2) + cos(radians(a.{end}_latitude)) "
+        f"* cos(radians(b.{end}_latitude)) * pow(sin(radians(b.{end}_longitude - a.{end}_longitude) / 2), 2)))"
+    )
+
+
+SHARED_RIDE_POTENTIAL_SQL = f"""
+WITH places AS (
+  SELECT DISTINCT pickup_datetime AS t, pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude
+  FROM trip_records WHERE pickup_datetime IS NOT NULL AND {_COORDS_OK_SQL}),
+trips AS (SELECT *, row_number() OVER () AS n FROM places),
+matched AS (
+  SELECT DISTINCT a.n FROM trips a JOIN trips b ON b.t BETWEEN a.t - INTERVAL 5 MINUTE AND a.t + INTERVAL 5 MINUTE
+  WHERE a.n <> b.n AND {_kilometres_sql('pickup')} <= 1 AND {_kilometres_sql('dropoff')} <= 1)
+SELECT t::DATE AS pickup_day, count(*)::BIGINT AS trips, count(matched.n)::BIGINT AS shareable_trips
+FROM trips LEFT JOIN matched USING (n) GROUP BY 1
+"""

@@ -56,7 +56,8 @@ def build_mart_from_lines(
     ``lines`` is the text feed, one row per physical line. Corrupt lines go to
     ``quarantine_path`` and do not count; files whose header lacks a required name are logged
     and give no rows. With ``strict``, one corrupt line fails the build before the stored table
-    is touched. The view reads the text on each use; the build itself parses it once.
+    is touched. The view reads headers and lines on each use, so it also shows files that landed
+    after the build; the build itself parses the text once.
     """
     session.prepare(spark)
     for r in textfeed.rejected_files(lines).toLocalIterator():
@@ -70,7 +71,8 @@ def build_mart_from_lines(
             log.warning("%d corrupt lines in %s", corrupt, quarantine_path)
         readable = rows.where(~F.col("is_corrupt"))
         catalog.publish_table(revenue.daily_revenue(revenue.staging_cast(readable, strict=True)), table, table_path)
-    catalog.publish_view(revenue.staging_cast(parsed.where(~F.col("is_corrupt")), strict=True), view)
+    current = textfeed.parse_lines(lines, store_headers=False).where(~F.col("is_corrupt"))
+    catalog.publish_view(revenue.staging_cast(current, strict=True), view)
     return spark.table(table)
 
 

@@ -68,7 +68,7 @@ def _stored(names: DataFrame) -> DataFrame:
     return spark.read.schema(names.schema).parquet(path)
 
 
-def _field_text(lines: DataFrame) -> DataFrame:
+def _field_text(lines: DataFrame, store_headers: bool = True) -> DataFrame:
     """Per data line of a complete-header file: each raw column's field text (trimmed,
     empty as NULL) and the line's field count next to its header's.
 
@@ -76,7 +76,8 @@ def _field_text(lines: DataFrame) -> DataFrame:
     field are computed once per row (the optimizer keeps projections apart when a
     costly value is used several times), which keeps generated code small.
     """
-    complete = _stored(headers(lines).drop("header").where(F.least(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]) > 0))
+    complete = headers(lines).drop("header").where(F.least(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]) > 0)
+    complete = _stored(complete) if store_headers else complete
     body = lines.where(F.col("line_no") > 1).select(
         "file_path", "line_no", "line", px.clean_data_line(F.col("line")).alias("clean")
     )
@@ -107,14 +108,17 @@ def raw_fields(lines: DataFrame) -> DataFrame:
     return _field_text(lines).select("file_path", "line_no", *RAW_COLUMNS)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, store_headers: bool = True) -> DataFrame:
     """Typed raw trip rows from the text feed, with ``is_corrupt`` and the original line.
 
     Files lacking a required header name give no rows; blank lines are skipped.
     A line is corrupt when its field count differs from its header's, or when a
     non-empty field bound to a raw column fails its type.
+
+    Without ``store_headers`` the headers are found anew each time the result is read, as a view
+    over files that are still landing needs it.
     """
-    text = _field_text(lines)
+    text = _field_text(lines, store_headers)
     typed = text.select(
         "file_path",
         "line_no",

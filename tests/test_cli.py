@@ -58,3 +58,15 @@ def test_mart_from_text_counts_readable_lines_and_keeps_the_rest_apart(spark, sf
     with pytest.raises(ValueError, match="corrupt lines"):
         revenue_mart.build_mart_from_lines(spark, lines, daily, aside, strict=True)
     assert spark.table(revenue_mart.CSV_MART_TABLE).agg(F.sum("total_trips")).first()[0] == trips
+
+
+def test_the_staging_view_shows_files_that_land_later(spark, sf0001, tmp_path):
+    lines, landed = read_table(spark, sf0001, "landing_lines"), str(tmp_path / "lines")
+    late = F.col("file_path").startswith("landing/2024/12/")
+    lines.where(~late).write.parquet(landed)
+    revenue_mart.build_mart_from_lines(spark, spark.read.parquet(landed), str(tmp_path / "daily"), str(tmp_path / "aside"))
+    before = spark.table(revenue_mart.CSV_STAGING_VIEW).count()
+    lines.where(late).write.mode("append").parquet(landed)
+    spark.catalog.refreshTable(revenue_mart.CSV_STAGING_VIEW)
+    readable = textfeed.parse_lines(lines).where(~F.col("is_corrupt"))
+    assert before < spark.table(revenue_mart.CSV_STAGING_VIEW).count() == readable.count()

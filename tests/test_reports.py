@@ -26,6 +26,7 @@ CASES = [
     (reports.trip_id_collisions, reports.TRIP_ID_COLLISIONS_SQL),
     (reports.trips_under_way, reports.TRIPS_UNDER_WAY_SQL),
     (reports.route_fares, reports.ROUTE_FARES_SQL),
+    (reports.shared_ride_potential, reports.SHARED_RIDE_POTENTIAL_SQL),
     (revenue_mart.revenue_mart_build, revenue_mart.REVENUE_MART_BUILD_SQL),
     (revenue_mart.sql_over_models, revenue_mart.SQL_OVER_MODELS_SQL),
     (revenue_mart.top_revenue_days, revenue_mart.TOP_REVENUE_DAYS_SQL),
