@@ -15,6 +15,9 @@ from meterflow.schemas import TRIP_VALUE_COLUMNS
 
 HOUR = 3600
 EARTH_RADIUS_KM = 6371.0
+#: Width of the cells in which trips are compared, as a multiple of how far apart two may be: above 2. Wider cells
+#: hold more trips to compare, narrower ones put a trip into more cells.
+WIDE_CELLS = 4
 POSITION = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
 
 
@@ -100,12 +103,15 @@ def shareable_trips(trips: DataFrame, minutes: float = 5, kilometres: float = 1)
     cells = rows.distinct().groupBy("pickup_day", *small).agg(F.count("*").alias("trips"), *[F.min(c).alias(c) for c in values])
     crowded = cells.select("pickup_day", "trips", F.when(F.col("trips") > 1, F.col("trips")).otherwise(0).alias("shareable_trips"))
 
-    # Cells twice as wide as trips may be apart: whatever a trip could share with lies in one of two, each way.
-    near = cells.where("trips = 1").select("pickup_day", *[F.col(c).alias(f"own_{c}") for c in values])
-    for c, r in zip(values, reach):
-        sides = F.array(*[F.floor((F.col(f"own_{c}") + side) / (2.001 * r)) for side in (-r, r)])
+    # Cells several times as wide as trips may be apart: whatever a trip could share with lies in one of at most
+    # two, each way, and mostly in its own. A cell goes by one hash; trips of two cells that meet by it don't match.
+    wide = [WIDE_CELLS * r for r in reach]
+    near = cells.where("trips = 1").select(*[F.col(c).alias(f"own_{c}") for c in values])
+    for c, r, width in zip(values, reach, wide):
+        sides = F.array(*[F.floor((F.col(f"own_{c}") + side) / width) for side in (-r, r)])
         near = near.withColumn(f"wide_{c}", F.explode(F.array_distinct(sides)))
-    others = rows.select(*values, *[F.floor(F.col(c) / (2.001 * r)).alias(f"wide_{c}") for c, r in zip(values, reach)])
+    near = near.select(F.xxhash64(*[f"wide_{c}" for c in values]).alias("cell"), *[f"own_{c}" for c in values])
+    others = rows.select(F.xxhash64(*[F.floor(F.col(c) / width) for c, width in zip(values, wide)]).alias("cell"), *values)
     own = [F.col(f"own_{c}") for c in values]
     matches = (
         (F.abs(F.col("time") - own[0]) <= apart)
@@ -113,7 +119,7 @@ def shareable_trips(trips: DataFrame, minutes: float = 5, kilometres: float = 1)
         & (_kilometres(own[3], own[4], *[F.col(c) for c in POSITION[2:]]) <= kilometres)
         & ~reduce(and_, [F.col(c) == o for c, o in zip(values, own)])
     )
-    met = reduce(and_, [near[f"wide_{c}"] == others[f"wide_{c}"] for c in values])
-    alone = near.join(others, met & matches, "left_semi").select("pickup_day", *own).distinct()
-    found = alone.select("pickup_day", F.lit(0).alias("trips"), F.lit(1).alias("shareable_trips"))
+    alone = near.join(others, (near["cell"] == others["cell"]) & matches, "left_semi").select(*own).distinct()
+    day = fx.pickup_day(F.timestamp_micros("own_time").cast("timestamp_ntz")).alias("pickup_day")
+    found = alone.select(day, F.lit(0).alias("trips"), F.lit(1).alias("shareable_trips"))
     return crowded.union(found).groupBy("pickup_day").agg(*[F.sum(c).alias(c) for c in ("trips", "shareable_trips")])
