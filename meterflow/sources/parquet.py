@@ -88,7 +88,8 @@ def replace_partitions(rows: DataFrame, root: str, arrange: Callable[[DataFrame]
     spark = rows.sparkSession
     swap = session.run_dir(spark, "swap").rsplit("/", 1)[1]
     stored = f"{root.rstrip('/')}/{SWAPS}/{swap}"
-    rows.write.partitionBy(*PARTITION_COLUMNS).parquet(stored)
+    gathered = rows.hint("rebalance", *PARTITION_COLUMNS)  # else each task that reads small files writes as many again
+    gathered.write.partitionBy(*PARTITION_COLUMNS).parquet(stored)
     _write_stored(arrange(read_stored(spark, stored)), root)
     fs.remove_own(spark, stored)
 

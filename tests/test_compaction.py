@@ -48,3 +48,19 @@ def test_small_files_are_merged_once(spark, odd, target):
     found = parquet.read_processed(spark, root).toPandas().sort_values(ENRICHED_COLUMNS, ignore_index=True)
     assert found.equals(expected)
     assert compaction.compact(spark, root, target).partitions == 0 and files() == after
+
+
+def test_small_files_are_set_aside_as_one_file_for_each_partition(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/processed"
+    date = F.format_string("2024-01-%02d", F.col("id") % 5 + 1).alias("date")
+    trips = spark.range(400).select(F.col("id").cast("string").alias("trip_id"), F.lit(2024).alias("year"), F.lit(1).alias("month"), date)
+    trips.repartition(12).write.partitionBy(*PARTITION_COLUMNS).parquet(root)
+    aside = []
+
+    def arrange(rows):
+        aside.extend(rows.inputFiles())
+        return rows
+
+    parquet.replace_partitions(parquet.read_stored(spark, root), root, arrange)
+    assert len(aside) == 5
+    assert parquet.read_processed(spark, root).select("trip_id").distinct().count() == 400
