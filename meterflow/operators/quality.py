@@ -103,7 +103,8 @@ def row_count_audit(trips: DataFrame, stored: DataFrame) -> DataFrame:
     difference means that rows were lost or doubled on the way.
     """
     year, month = fx.period_of_path("file_path")
-    landed = trips.groupBy(year.alias("year"), month.alias("month")).agg(F.count(F.lit(1)).alias("rows_in"))
+    files = trips.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"))
+    landed = files.groupBy(year.alias("year"), month.alias("month")).agg(F.sum("rows").alias("rows_in"))
     both = landed.join(stored.withColumnRenamed("rows", "rows_out"), ["year", "month"], "full")
     return both.select("year", "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_in", "rows_out")])
 

@@ -390,6 +390,15 @@ def test_audit_shows_lost_rows(spark, odd_trips):
     assert [r["month"] for r in audit.where("rows_in > rows_out").collect()] == [2]
 
 
+def test_audit_takes_each_path_apart_once(spark, odd_trips):
+    from meterflow.operators.quality import row_count_audit
+
+    stored = spark.createDataFrame([(2024, 1, 1)], "year int, month int, rows bigint")
+    plan = row_count_audit(odd_trips, stored)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate [file_path"):].split("\n", 1)[1]
+    assert "regexp_extract" in plan and "regexp_extract" not in below
+
+
 def test_a_failed_run_leaves_no_staging_folder(spark, landed):
     from meterflow import session
 
