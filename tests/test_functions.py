@@ -113,6 +113,11 @@ def test_local_time_in_utc_reproduces_the_input(spark):
     assert one(spark, [(ts("2024-01-15 08:30:00"),)], "t timestamp_ntz", fx.local_time("t", "UTC")) == ["2024-01-15 08:30:00"]
 
 
+def test_local_time_looks_its_zone_up_once(spark):
+    plan = spark.sql("SELECT id, timestamp_ntz'2024-01-15 08:30:00' + make_dt_interval(0, id) AS t FROM range(3)").select(fx.local_time("t"))
+    assert "convert_timezone" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_round_half_away_from_zero_on_shortest_form(spark):
     got = one(spark, [(1.005,), (18.544999999999998,), (2.675,), (-2.675,), (float("nan"),), (None,)], "x double", fx.round2("x"))
     assert got[:4] == [1.01, 18.54, 2.68, -2.68]
